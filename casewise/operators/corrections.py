@@ -97,16 +97,13 @@ def floored_totals(events: DataFrame, starts: DataFrame, chunk: int = SEQ_CHUNK)
             .select(*CELL, (x0 + F.col("total") - F.least(F.lit(0), x0 + F.col("lowest"))).cast("long").alias("cases")))
 
 
-def correct_case_counts(counts: DataFrame, changes: DataFrame, encounters: DataFrame,
-                        chunk: int = SEQ_CHUNK) -> DataFrame:
-    """Apply the diagnosis change log to the stored count table.
+def cell_corrections(counts: DataFrame, events: DataFrame, chunk: int = SEQ_CHUNK) -> DataFrame:
+    """Resulting count of every cell that change events touch.
 
-    Returns every resulting row: stored rows (the smallest-id row of a cell
-    takes its changes; others are untouched) and created cells with a null
-    id, the creating change's spelling, the English month name and the
-    two-season weather.
+    Returns CELL columns, ``target_id`` (the stored row that takes the
+    changes, null for a created cell), ``disease`` (the creating change's
+    spelling for a created cell) and ``cases``.
     """
-    events = change_events(changes, encounters)
     stored = (counts.withColumn("key", disease_key("disease"))
               .groupBy(*CELL).agg(F.min("id").alias("target_id"), F.min_by("cases", "id").alias("x0")))
     # A cell that is not stored exists from its first increment on; decrements
@@ -117,15 +114,35 @@ def correct_case_counts(counts: DataFrame, changes: DataFrame, encounters: DataF
             .join(births, CELL, "left")
             .where(F.col("is_stored").isNotNull() | (F.col("seq") >= F.col("born"))))
     totals = floored_totals(live.select(*CELL, "seq", "delta"), stored.select(*CELL, "x0"), chunk)
-    resolved = totals.join(stored.select(*CELL, "target_id"), CELL, "left")
-    bumps = resolved.where(F.col("target_id").isNotNull()).select(F.col("target_id").alias("id"),
-                                                                  F.col("cases").alias("new_cases"))
+    return (totals.join(stored.select(*CELL, "target_id"), CELL, "left")
+            .join(births.select(*CELL, "new_disease"), CELL, "left")
+            .select(*CELL, "target_id",
+                    F.when(F.col("target_id").isNull(), F.col("new_disease")).alias("disease"), "cases"))
+
+
+def overlay_corrections(counts: DataFrame, corrected: DataFrame) -> DataFrame:
+    """The stored table with corrected cells applied and created cells appended."""
+    bumps = corrected.where(F.col("target_id").isNotNull()).select(
+        F.col("target_id").alias("id"), F.col("cases").alias("new_cases"))
     created = finish_cells(
-        resolved.where(F.col("target_id").isNull()).join(births.select(*CELL, "new_disease"), CELL, "inner")
-        .select("clinic_id", "year", "month_num", F.col("new_disease").alias("disease"), "cases")
+        corrected.where(F.col("target_id").isNull())
+        .select("clinic_id", "year", "month_num", "disease", "cases")
     ).select(F.lit(None).cast("long").alias("id"), "clinic_id", "year", "month", "month_num", "weather",
              "disease", "cases")
     updated = (counts.join(bumps, "id", "left")
                .withColumn("cases", F.coalesce("new_cases", "cases"))
                .select(*COUNT_COLUMNS))
     return updated.unionByName(created)
+
+
+def correct_case_counts(counts: DataFrame, changes: DataFrame, encounters: DataFrame,
+                        chunk: int = SEQ_CHUNK) -> DataFrame:
+    """Apply the diagnosis change log to the stored count table.
+
+    Returns every resulting row: stored rows (the smallest-id row of a cell
+    takes its changes; others are untouched) and created cells with a null
+    id, the creating change's spelling, the English month name and the
+    two-season weather.
+    """
+    corrected = cell_corrections(counts, change_events(changes, encounters), chunk)
+    return overlay_corrections(counts, corrected)
