@@ -54,14 +54,15 @@ def finish_cells(cells: DataFrame) -> DataFrame:
 def build_case_counts(notes: DataFrame, encounters: DataFrame) -> DataFrame:
     """Rebuild the count table: one row per clinic, year, month number and disease key.
 
-    ``cases`` counts distinct note ids, so a note delivered twice counts
-    once.  ``disease`` is the smallest spelling of the key in binary order.
-    Aggregation is partial per task before the shuffle on the cell.
+    ``cases`` counts notes (note ids are unique in the notes table; the
+    streaming variant also drops redelivered ids).  ``disease`` is the
+    smallest spelling of the key in binary order.  Aggregation is partial
+    per task before the shuffle on the cell.
     """
     counted = with_cell(countable_notes(notes, encounters))
     cells = counted.groupBy(*CELL).agg(
         F.min("disease").alias("disease"),
-        F.count_distinct("note_id").alias("cases"),
+        F.count("*").alias("cases"),
     )
     return finish_cells(cells).select(
         "clinic_id", "year", "month", "month_num", "weather", "disease", "cases")
