@@ -1,0 +1,132 @@
+"""The Spark model and forecast jobs agree with a plain NumPy version, clinic by clinic."""
+
+import math
+
+import numpy as np
+import pandas as pd
+import pytest
+
+from casewise.plans import modelling
+from tests import reference_model as ref
+
+
+@pytest.fixture(scope="module")
+def counts(sf001):
+    return pd.read_parquet(f"{sf001}/disease_counts.parquet")
+
+
+def per_clinic(counts):
+    for clinic, c in counts.groupby("clinic_id"):
+        s = ref.series_of(c)
+        labels, X, y = ref.feature_matrix(s)
+        yield clinic, s, labels, X, y
+
+
+def close(a, b, tol=1e-6):
+    return abs(a - b) <= tol * max(1.0, abs(a), abs(b))
+
+
+def test_fit_series_models_matches_numpy(spark, sf001, counts):
+    got = {r["clinic_id"]: r for r in modelling.fit_series_models(spark, sf001).collect()}
+    expected = 0
+    for clinic, s, labels, X, y in per_clinic(counts):
+        if len(y) < 6:
+            assert clinic not in got
+            continue
+        expected += 1
+        m = ref.fit(X, y)
+        r = got[clinic]
+        assert r["feature_names"][-len(labels):] == [f"weather_{x}" for x in labels]
+        assert r["n_rows"] == len(y)
+        for key in ("medians", "means", "scales", "coefficients"):
+            assert all(close(a, b) for a, b in zip(r[key], m[key])), (clinic, key)
+        assert close(r["intercept"], m["intercept"])
+    assert len(got) == expected
+
+
+def test_holdout_metrics_match_numpy(spark, sf001, counts):
+    got = {r["clinic_id"]: r for r in modelling.holdout_metrics(spark, sf001).collect()}
+    for clinic, s, labels, X, y in per_clinic(counts):
+        if len(y) < 6:
+            assert clinic not in got
+            continue
+        n_train, n_test, r2, mae, rmse = ref.holdout(X, y)
+        r = got[clinic]
+        assert (r["n_train"], r["n_test"]) == (n_train, n_test)
+        assert close(r["r2"], r2) and close(r["mae"], mae) and close(r["rmse"], rmse)
+
+
+def test_forecast_totals_match_numpy(spark, sf001, counts):
+    rows = modelling.forecast_totals(spark, sf001).collect()
+    got = {}
+    for r in rows:
+        got.setdefault(r["clinic_id"], []).append(r)
+    for clinic, s, labels, X, y in per_clinic(counts):
+        if len(y) < 6:
+            assert clinic not in got
+            continue
+        m = ref.fit(X, y)
+        last = max(zip(s["year"], s["month_num"]))
+        grid = ref.grid_to_year_end(last[0], last[1], last[0])
+        want = ref.recursive(m, labels, [float(v) for v in s["total_cases"]], grid)
+        mine = sorted(got.get(clinic, []), key=lambda r: r["step"])
+        assert len(mine) == len(want)
+        for r, (year, month_num, value, rounded) in zip(mine, want):
+            assert (r["year"], r["month_num"]) == (year, month_num)
+            assert close(r["value"], value)
+            assert r["predicted_cases"] == rounded
+
+
+def test_recursive_forecast_twelve_months(spark, sf001, counts):
+    rows = modelling.recursive_forecast(spark, sf001).collect()
+    got = {}
+    for r in rows:
+        got.setdefault(r["clinic_id"], []).append(r)
+    for clinic, s, labels, X, y in per_clinic(counts):
+        if len(y) < 6:
+            continue
+        m = ref.fit(X, y)
+        last = max(zip(s["year"], s["month_num"]))
+        want = ref.recursive(m, labels, [float(v) for v in s["total_cases"]], ref.grid_next(*last))
+        mine = sorted(got[clinic], key=lambda r: r["step"])
+        assert [(r["year"], r["month_num"]) for r in mine] == [(a, b) for a, b, _, _ in want]
+        assert all(close(r["value"], w[2]) for r, w in zip(mine, want))
+
+
+def test_rolling_origin_backtest_matches_numpy(spark, sf001, counts):
+    got = {(r["clinic_id"], r["origin"]): r for r in modelling.rolling_origin_backtest(spark, sf001).collect()}
+    n_expected = 0
+    for clinic, c in counts.groupby("clinic_id"):
+        s = ref.series_of(c)
+        m_rows = len(s)
+        for o in range(max(1, m_rows - 6), m_rows):
+            hist = s.iloc[:o].reset_index(drop=True)
+            labels, X, y = ref.feature_matrix(hist)
+            if len(y) < 6:
+                assert (clinic, o) not in got
+                continue
+            n_expected += 1
+            model = ref.fit(X, y)
+            target = s.iloc[o]
+            f = ref.base_features([float(v) for v in hist["total_cases"]], int(target["month_num"]), None)
+            f += [1.0 if target["weather"] == lab else 0.0 for lab in labels]
+            x = np.array([np.nan if v is None else v for v in f], dtype=float)[None, :]
+            value = max(0.0, float(ref.predict(model, x)[0]))
+            r = got[(clinic, o)]
+            assert r["actual"] == int(target["total_cases"])
+            assert close(r["value"], value)
+            assert close(r["abs_error"], abs(value - target["total_cases"]))
+    assert len(got) == n_expected
+
+
+def test_forecast_report_splits_sum_to_totals(spark, sf001):
+    report = modelling.forecast_report(spark, sf001)
+    totals = {(r["clinic_id"], r["step"]): r["predicted_cases"] for r in modelling.forecast_totals(spark, sf001).collect()}
+    sums = {}
+    for r in report.collect():
+        if r["step"] is None or r["disease"] is None:
+            continue
+        sums[(r["clinic_id"], r["step"])] = sums.get((r["clinic_id"], r["step"]), 0) + r["cases"]
+        assert r["cases"] >= 0
+    assert sums and all(sums[k] == totals[k] for k in sums)
+    assert not math.isnan(sum(sums.values()))
