@@ -6,21 +6,17 @@ training mean and population deviation (a constant column has scale 1), and
 solves (Z'Z + alpha*I) b = Z'(y - mean(y)) with an unpenalised intercept
 mean(y).  Medians, moments and the p x p cross products are grouped
 aggregations keyed by series, so every series is fitted in the same pass
-and rows are pre-aggregated on the executors before the shuffle.  Only the
-final p x p solve per series runs in Python, on the executors, over Arrow
-batches of model rows.
+and rows are pre-aggregated on the executors before the shuffle.  The final
+p x p solve per series is a Gauss-Jordan elimination written with Spark's
+higher-order array functions, so no step leaves the JVM.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import ArrayType, DoubleType
 
 MODEL_COLUMNS = ["n_rows", "feature_names", "medians", "means", "scales", "coefficients", "intercept"]
 
@@ -31,6 +27,7 @@ def _per_feature(rows: DataFrame, keys: list[str], value: str, aggs: dict[str, C
     stats = long.groupBy(*keys, "i").agg(*[a.alias(n) for n, a in aggs.items()])
     packed = stats.groupBy(*keys).agg(
         F.array_sort(F.collect_list(F.struct("i", *aggs.keys()))).alias("s"))
+
     def field(name: str) -> Column:
         return F.transform("s", lambda r: r[name]).alias(name)
     return packed.select(*keys, *[field(n) for n in aggs])
@@ -62,15 +59,29 @@ def standardized(xf: Column, means: Column, scales: Column) -> Column:
     return F.zip_with(F.zip_with(xf, means, lambda v, m: v - m), scales, lambda d, s: d / s)
 
 
-@pandas_udf(ArrayType(DoubleType()))
-def _ridge_solve(gram: pd.Series, rhs: pd.Series, alpha: pd.Series) -> pd.Series:
-    """Solve (G + alpha*I) b = r for each model row."""
-    out = []
-    for g, r, a in zip(gram, rhs, alpha):
-        p = len(r)
-        system = np.asarray(g, dtype=float).reshape(p, p) + float(a) * np.eye(p)
-        out.append(np.linalg.solve(system, np.asarray(r, dtype=float)).tolist())
-    return pd.Series(out)
+def solve_ridge(gram: Column, rhs: Column, p: Column, alpha: float) -> Column:
+    """Solve (G + alpha*I) b = r by Gauss-Jordan elimination, evaluated in the JVM.
+
+    ``gram`` is G flattened row by row (p*p values) and ``rhs`` is r.  The
+    system is symmetric positive definite for alpha > 0, so eliminating in
+    diagonal order needs no pivoting.
+    """
+    idx = F.sequence(F.lit(0), p - 1)
+
+    def augmented_row(i: Column) -> Column:
+        row = F.slice(gram, i * p + 1, p)
+        with_ridge = F.transform(row, lambda v, j: v + F.when(i == j, F.lit(float(alpha))).otherwise(F.lit(0.0)))
+        return F.concat(with_ridge, F.array(F.element_at(rhs, i + 1)))
+
+    def eliminate(m: Column, k: Column) -> Column:
+        pivot_row = F.element_at(m, k + 1)
+        pivot = F.element_at(pivot_row, k + 1)
+        return F.transform(m, lambda row, i: F.when(
+            i == k, F.transform(row, lambda v: v / pivot)).otherwise(
+            F.zip_with(row, pivot_row, lambda a, b: a - F.element_at(row, k + 1) / pivot * b)))
+
+    reduced = F.aggregate(idx, F.transform(idx, augmented_row), eliminate)
+    return F.transform(reduced, lambda row: F.element_at(row, p + 1))
 
 
 def fit_models(rows: DataFrame, keys: list[str], alpha: float = 1.0) -> DataFrame:
@@ -111,7 +122,7 @@ def fit_models(rows: DataFrame, keys: list[str], alpha: float = 1.0) -> DataFram
     # Z'(y - mean y) = Z'y - mean(y) * sum(z), exact even when sum(z) is not quite zero.
     rhs = F.zip_with(zy, zsum, lambda a, b: a - F.col("intercept") * b)
     return sums.select(*keys, "n_rows", "feature_names", "medians", "means", "scales",
-                       _ridge_solve(gram, rhs, F.lit(float(alpha))).alias("coefficients"), "intercept")
+                       solve_ridge(gram, rhs, p, alpha).alias("coefficients"), "intercept")
 
 
 def linear_prediction(x: Column, model_prefix: str = "") -> Column:
