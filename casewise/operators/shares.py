@@ -71,12 +71,6 @@ def rank_diseases_by_month(counts: DataFrame, keys: list[str] | None = None) ->
     return month_disease_totals(counts, keys).withColumn("rank", F.row_number().over(w).cast("int"))
 
 
-def month_grid(counts: DataFrame, keys: list[str]) -> DataFrame:
-    """Every series with month numbers 1 to 12."""
-    return (counts.select(*keys).distinct()
-            .select(*keys, F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month_num")))
-
-
 def resolve_weights(counts: DataFrame, keys: list[str] | None = None, uniform: bool = False) -> DataFrame:
     """The weights used to split each series' forecasts for each calendar month.
 
@@ -87,21 +81,36 @@ def resolve_weights(counts: DataFrame, keys: list[str] | None = None, uniform: b
     month_num, tier, disease, weight, weight_sum.
     """
     keys = keys or ["clinic_id"]
-    grid = month_grid(counts, keys)
-    seasonal = seasonal_shares(counts, keys).select(
-        *keys, "month_num", F.lit("month").alias("tier"), "disease", "weight",
-        F.col("month_total").alias("weight_sum"))
+    return weights_from_totals(month_disease_totals(counts, keys), keys, uniform)
+
+
+def weights_from_totals(totals: DataFrame, keys: list[str], uniform: bool = False) -> DataFrame:
+    """``resolve_weights`` computed from month-disease totals (see ``month_disease_totals``).
+
+    Every tier derives from this one aggregate, so the count table is
+    scanned once.
+    """
+    months = Window.partitionBy(*keys, "month_num")
+    seasonal = (totals.withColumn("weight_sum", F.sum("cases").over(months).cast("long"))
+                .where(F.col("weight_sum") > 0)
+                .select(*keys, "month_num", F.lit("month").alias("tier"), "disease",
+                        F.col("cases").alias("weight"), "weight_sum"))
+    grid = (totals.select(*keys).distinct()
+            .select(*keys, F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month_num")))
     missing = grid.join(seasonal.select(*keys, "month_num").distinct(), keys + ["month_num"], "left_anti")
-    overall = global_shares(counts, keys).select(*keys, "disease", "weight", F.col("total").alias("weight_sum"))
+    per_disease = totals.groupBy(*keys, "disease").agg(F.sum("cases").cast("long").alias("weight"))
+    overall = (per_disease.withColumn("weight_sum", F.sum("weight").over(Window.partitionBy(*keys)).cast("long"))
+               .where(F.col("weight_sum") > 0))
     fallback = missing.join(overall, keys, "inner").select(
         *keys, "month_num", F.lit("global").alias("tier"), "disease", "weight", "weight_sum")
     chosen = seasonal.unionByName(fallback)
     if uniform:
         still = missing.join(overall.select(*keys).distinct(), keys, "left_anti")
-        flat = uniform_shares(counts, keys)
+        names = per_disease.select(*keys, "disease")
+        flat = names.withColumn("weight_sum", F.count("*").over(Window.partitionBy(*keys)).cast("long"))
         chosen = chosen.unionByName(still.join(flat, keys, "inner").select(
             *keys, "month_num", F.lit("uniform").alias("tier"), "disease",
-            F.lit(1).cast("long").alias("weight"), F.col("n_diseases").cast("long").alias("weight_sum")))
+            F.lit(1).cast("long").alias("weight"), "weight_sum"))
     return chosen
 
 

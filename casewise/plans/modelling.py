@@ -16,7 +16,8 @@ from casewise.functions import disease_key, month_cos, month_sin
 from casewise.operators import forecast as fc
 from casewise.operators import model as mdl
 from casewise.operators import series as ser
-from casewise.operators.shares import allocate_largest_remainder, resolve_weights
+from casewise.operators.shares import allocate_largest_remainder, month_disease_totals, weights_from_totals
+from casewise.session import cut_lineage
 from casewise.sources.tables import read_table
 
 KEYS = ["clinic_id"]
@@ -108,12 +109,27 @@ def _split_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return ser.chronological_split(feats, KEYS)
 
 
-def models_for(counts: DataFrame, keys: list[str]) -> DataFrame:
+def series_table(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """The monthly series of every key, partitioned by key and materialised once.
+
+    Jobs that fit, score and forecast read it several times; the count table
+    is scanned and aggregated once, and every later window, aggregation and
+    join on the series key reuses its partitioning instead of shuffling.
+    """
+    return cut_lineage(ser.monthly_totals(counts, keys))
+
+
+def models_from(monthly: DataFrame, keys: list[str]) -> DataFrame:
     """Ridge models fitted on all feature rows of every eligible series."""
-    feats = _eligible_features(ser.build_features(ser.monthly_totals(counts, keys), keys), keys)
+    feats = _eligible_features(ser.build_features(monthly, keys), keys)
     return mdl.fit_models(feats, keys)
 
 
+def models_for(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """Ridge models fitted on all feature rows of every eligible series."""
+    return models_from(series_table(counts, keys), keys)
+
+
 def fit_series_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """One ridge model per clinic fitted on all its feature rows: the model table."""
     return models_for(_series_counts(spark, data_dir), KEYS).select(*KEYS, *mdl.MODEL_COLUMNS)
@@ -146,7 +162,12 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_metrics_for(counts: DataFrame, keys: list[str]) -> DataFrame:
     """Fit on each series' first 80% of feature rows and score the rest."""
-    feats = _eligible_features(ser.build_features(ser.monthly_totals(counts, keys), keys), keys)
+    return holdout_from(series_table(counts, keys), keys)
+
+
+def holdout_from(monthly: DataFrame, keys: list[str]) -> DataFrame:
+    """Holdout metrics of every eligible series of a monthly series table."""
+    feats = _eligible_features(ser.build_features(monthly, keys), keys)
     split = ser.chronological_split(feats, keys)
     models = mdl.fit_models(split.where(F.col("part") == "train"), keys)
     test = split.where(F.col("part") == "test").select(*keys, "x", F.col("total_cases").cast("double").alias("y"))
@@ -165,9 +186,9 @@ def holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """In-sample prediction and residual of every feature row with the clinic's model."""
-    counts = _series_counts(spark, data_dir)
-    feats = ser.feature_vector(_features(spark, data_dir, counts=counts))
-    models = models_for(counts, KEYS)
+    monthly = series_table(_series_counts(spark, data_dir), KEYS)
+    feats = ser.feature_vector(ser.build_features(monthly, KEYS))
+    models = models_from(monthly, KEYS)
     scored = feats.join(models.drop("feature_names"), KEYS).withColumn(
         "prediction", mdl.linear_prediction(F.col("x")))
     return scored.select(*KEYS, *SERIES_COLUMNS, "total_cases", "prediction",
@@ -263,9 +284,12 @@ def align_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_totals_for(counts: DataFrame, keys: list[str]) -> DataFrame:
     """Recursive forecast of every eligible series to the end of its last observed year."""
-    models = models_for(counts, keys)
-    monthly = ser.monthly_totals(counts, keys)
-    return fc.recursive_forecast(models, monthly, keys,
+    return forecast_to_year_end(series_table(counts, keys), keys)
+
+
+def forecast_to_year_end(monthly: DataFrame, keys: list[str]) -> DataFrame:
+    """Recursive forecast to year end from a monthly series table."""
+    return fc.recursive_forecast(models_from(monthly, keys), monthly, keys,
                                  lambda y, m: fc.grid_to_year_end(y, m, y))
 
 
@@ -277,14 +301,14 @@ def forecast_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recursive_forecast(spark: SparkSession, data_dir: str, n: int = 12) -> DataFrame:
     """Each clinic's forecast for the twelve months after its last observed month."""
-    counts = _series_counts(spark, data_dir)
-    out = fc.recursive_forecast(models_for(counts, KEYS), ser.monthly_totals(counts, KEYS), KEYS,
+    monthly = series_table(_series_counts(spark, data_dir), KEYS)
+    out = fc.recursive_forecast(models_from(monthly, KEYS), monthly, KEYS,
                                 lambda y, m: fc.grid_next_months(y, m, n))
     return out.select(*KEYS, "step", "year", "month_num", "value", "predicted_cases")
 
 
-def _report_metrics(counts: DataFrame) -> DataFrame:
-    metrics = holdout_metrics_for(counts, KEYS)
+def _report_metrics(monthly: DataFrame) -> DataFrame:
+    metrics = holdout_from(monthly, KEYS)
     return metrics.select(*KEYS, F.bround(F.col("r2") * 100, 2).alias("r2_pct"),
                           F.bround("mae", 2).alias("mae"), F.bround("rmse", 2).alias("rmse"))
 
@@ -298,13 +322,14 @@ def forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
     months keeps one row with its metrics only.
     """
     counts = _counts(spark, data_dir)
-    totals = forecast_totals_for(counts, KEYS).select(*KEYS, "step", "year", "month", "month_num",
-                                                      "predicted_cases")
-    weights = resolve_weights(counts, KEYS)
+    monthly = series_table(counts, KEYS)
+    totals = forecast_to_year_end(monthly, KEYS).select(*KEYS, "step", "year", "month", "month_num",
+                                                        "predicted_cases")
+    weights = weights_from_totals(cut_lineage(month_disease_totals(counts, KEYS)), KEYS)
     split = allocate_largest_remainder(totals, weights, group=KEYS + ["step"], on=KEYS + ["month_num"],
                                        total="predicted_cases")
     months = totals.join(split, KEYS + ["step"], "left")
-    return _report_metrics(counts).join(months, KEYS, "left").select(
+    return _report_metrics(monthly).join(months, KEYS, "left").select(
         *KEYS, "r2_pct", "mae", "rmse", "step", "year", "month", "month_num", "predicted_cases", "disease", "cases")
 
 
@@ -320,18 +345,18 @@ def next_year_report(spark: SparkSession, data_dir: str, n: int = 12) -> DataFra
     disease gets weight 1.
     """
     counts = _counts(spark, data_dir)
-    models = models_for(counts, KEYS)
-    totals = fc.recursive_forecast(models, ser.monthly_totals(counts, KEYS), KEYS,
+    monthly = series_table(counts, KEYS)
+    totals = fc.recursive_forecast(models_from(monthly, KEYS), monthly, KEYS,
                                    lambda y, m: fc.grid_next_months(y, m, n)).select(
         *KEYS, "step", "year", "month_num", "predicted_cases")
-    weights = resolve_weights(counts, KEYS, uniform=True)
+    weights = weights_from_totals(cut_lineage(month_disease_totals(counts, KEYS)), KEYS, uniform=True)
     split = allocate_largest_remainder(totals, weights, group=KEYS + ["step"], on=KEYS + ["month_num"],
                                        total="predicted_cases")
     horizon = split.groupBy(*KEYS, "disease").agg(F.sum("cases").cast("long").alias("horizon_cases"))
     horizon = horizon.withColumn("horizon_rank", F.row_number().over(
         Window.partitionBy(*KEYS).orderBy(F.desc("horizon_cases"), F.asc("disease"))).cast("int"))
     months = totals.join(split, KEYS + ["step"], "left").join(horizon, KEYS + ["disease"], "left")
-    return _report_metrics(counts).join(months, KEYS, "left").select(
+    return _report_metrics(monthly).join(months, KEYS, "left").select(
         *KEYS, "r2_pct", "mae", "rmse", "step", "year", "month_num", "predicted_cases", "disease", "cases",
         "horizon_cases", "horizon_rank")
 
@@ -343,7 +368,7 @@ def forecast_by_disease_series(spark: SparkSession, data_dir: str) -> DataFrame:
         "key", disease_key("disease"))
     keys = ["clinic_id", "key"]
     names = raw.groupBy(*keys).agg(F.min("disease").alias("disease"))
-    out = forecast_totals_for(raw.drop("disease"), keys)
+    out = forecast_to_year_end(series_table(raw.drop("disease"), keys), keys)
     return out.join(names, keys).select("clinic_id", "disease", "step", "year", "month_num", "value",
                                         "predicted_cases")
 

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "casewise",
@@ -36,24 +36,42 @@ def build_session(master: str | None = None, app_name: str = "casewise",
     return builder.getOrCreate()
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """Return a fresh folder for ``name`` under the session's checkpoint folder.
+def checkpoint_root(spark: SparkSession) -> str:
+    """The session's shared checkpoint folder, set up for local sessions without one.
 
-    The checkpoint folder (``spark.checkpoint.dir``) is the shared location a
-    cluster names for lineage cuts and streaming state.  It is read from the
-    session.  Only a local-mode session without one gets its own folder; a
-    cluster session without one is an error, because a machine-local folder
-    is not visible to the executors.
+    The folder comes from ``spark.checkpoint.dir`` (or one already set on
+    the context).  Only a local-mode session without one gets its own
+    folder; a cluster session without one is an error, because a
+    machine-local folder is not visible to the executors.
     """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
+    if root:
+        return root
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running streaming jobs")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder")
         root = tempfile.mkdtemp(prefix="casewise-")
-        spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir() or root
+    sc.setCheckpointDir(root)
+    return sc.getCheckpointDir() or root
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and continue from there.
+
+    Used for small intermediate tables (one row per series and month) that
+    several branches of a job read, so the source is scanned and aggregated
+    once and a lost executor does not force recomputation from the source.
+    The partitioning of ``df`` is kept.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """Return a fresh folder for ``name`` under the session's checkpoint folder."""
+    root = checkpoint_root(spark)
     path = f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
     if path.startswith("file:"):
         os.makedirs(path[len("file:"):], exist_ok=True)
