@@ -174,3 +174,8 @@ def approx_patients_per_month(spark: SparkSession, data_dir: str, rsd: float = 0
     return (e.groupBy("clinic_id", F.year("schedule_time").alias("year"), F.month("schedule_time").alias("month_num"))
             .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("patients"),
                  F.count("*").alias("encounters")))
+
+
+def run_correct_case_counts(spark: SparkSession, data_dir: str, target: str) -> str:
+    """Publish the corrected count table as a new version (redelivered changes count once)."""
+    return write_versioned(correct_case_counts(spark, data_dir), target, partition_by=["year"])

@@ -152,3 +152,10 @@ def stamp_changed_rows(spark: SparkSession, data_dir: str, run_time) -> DataFram
     """Encounters with the reschedule log applied, stamped only where the time changed."""
     return ig.stamp_changed_rows(read_table(spark, data_dir, "screening_data"),
                                  read_table(spark, data_dir, "schedule_changes"), run_time)
+
+
+def run_cascade_delete(spark: SparkSession, data_dir: str, deleted_encounters: DataFrame,
+                       deleted_doctors: DataFrame, target: str) -> str:
+    """Write the notes table without the notes of deleted encounters and doctors."""
+    notes = read_table(spark, data_dir, "doctor_notes")
+    return write_versioned(ig.remaining_notes(notes, deleted_encounters, deleted_doctors), target)

@@ -18,7 +18,7 @@ from casewise.operators import model as mdl
 from casewise.operators import series as ser
 from casewise.operators.shares import allocate_largest_remainder, month_disease_totals, weights_from_totals
 from casewise.session import cut_lineage
-from casewise.sources.tables import read_table
+from casewise.sources.tables import read_table, write_versioned
 
 KEYS = ["clinic_id"]
 SERIES_COLUMNS = ["year", "month", "month_num", "weather"]
@@ -403,3 +403,20 @@ def rolling_origin_backtest(spark: SparkSession, data_dir: str, origins: int = 6
     return rows.select(*KEYS, F.col("origin").cast("int").alias("origin"), F.col("t_year").alias("year"),
                        F.col("t_month_num").alias("month_num"), "actual", value.alias("value")).withColumn(
         "abs_error", F.abs(F.col("value") - F.col("actual")))
+
+
+def run_forecast_report(spark: SparkSession, data_dir: str, report: str, too_short: str) -> None:
+    """Write the flagship report and the clinics left out as too short, each as a new version."""
+    write_versioned(too_short_clinics(spark, data_dir), too_short)
+    write_versioned(forecast_report(spark, data_dir), report)
+
+
+def run_next_year_report(spark: SparkSession, data_dir: str, report: str, too_short: str) -> None:
+    """Write the twelve-month report and the clinics left out as too short."""
+    write_versioned(too_short_clinics(spark, data_dir), too_short)
+    write_versioned(next_year_report(spark, data_dir), report)
+
+
+def run_fit_series_models(spark: SparkSession, data_dir: str, target: str) -> str:
+    """Write the model table, one row per clinic, for later forecasts."""
+    return write_versioned(fit_series_models(spark, data_dir), target)
