@@ -9,6 +9,7 @@ recursive forecast that feeds floored predictions back as history.
 from __future__ import annotations
 
 import math
+import re
 
 import numpy as np
 import pandas as pd
@@ -108,3 +109,35 @@ def grid_to_year_end(last_year: int, last_month: int, end_year: int):
 def grid_next(last_year: int, last_month: int, n: int = 12):
     last = last_year * 12 + last_month - 1
     return [(i // 12, i % 12 + 1) for i in range(last + 1, last + 1 + n)]
+
+
+_EDGE_SPACE = re.compile(r"^[ \t\n\x0b\f\r]+|[ \t\n\x0b\f\r]+$")
+
+
+def trimmed(name: str) -> str:
+    return _EDGE_SPACE.sub("", name)
+
+
+def allocate(total: int, weights: dict[str, int]) -> dict[str, int]:
+    """Largest-remainder split of a whole total by integer weights, ties by name in binary order."""
+    s = sum(weights.values())
+    base = {d: (total * w) // s for d, w in weights.items()}
+    rem = {d: (total * w) % s for d, w in weights.items()}
+    left = total - sum(base.values())
+    for d in sorted(weights, key=lambda d: (-rem[d], d.encode("utf-8")))[:left]:
+        base[d] += 1
+    return base
+
+
+def month_weights(c: pd.DataFrame, month_num: int, uniform: bool = False) -> dict[str, int] | None:
+    """The weights that split a month's total: the month's, else all months', else (optionally) uniform."""
+    names = c["disease"].map(trimmed)
+    month = c[c["month_num"] == month_num].groupby(names[c["month_num"] == month_num])["cases"].sum()
+    if month.sum() > 0:
+        return {k: int(v) for k, v in month.items()}
+    overall = c.groupby(names)["cases"].sum()
+    if overall.sum() > 0:
+        return {k: int(v) for k, v in overall.items()}
+    if uniform:
+        return {k: 1 for k in set(names)}
+    return None

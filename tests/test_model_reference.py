@@ -130,3 +130,113 @@ def test_forecast_report_splits_sum_to_totals(spark, sf001):
         assert r["cases"] >= 0
     assert sums and all(sums[k] == totals[k] for k in sums)
     assert not math.isnan(sum(sums.values()))
+
+
+def bround2(x):
+    from decimal import ROUND_HALF_EVEN, Decimal
+    return float(Decimal(repr(x)).quantize(Decimal("0.01"), rounding=ROUND_HALF_EVEN))
+
+
+def test_forecast_report_rows_match_numpy(spark, sf001, counts):
+    got = {}
+    for r in modelling.forecast_report(spark, sf001).collect():
+        got.setdefault(r["clinic_id"], []).append(r)
+    for clinic, s, labels, X, y in per_clinic(counts):
+        if len(y) < 6:
+            assert clinic not in got
+            continue
+        _, _, r2, mae, rmse = ref.holdout(X, y)
+        rows = got[clinic]
+        assert all(abs(r["r2_pct"] - bround2(r2 * 100)) <= 0.011 for r in rows)
+        assert all(abs(r["mae"] - bround2(mae)) <= 0.011 and abs(r["rmse"] - bround2(rmse)) <= 0.011 for r in rows)
+        m = ref.fit(X, y)
+        last = max(zip(s["year"], s["month_num"]))
+        months = ref.recursive(m, labels, [float(v) for v in s["total_cases"]],
+                               ref.grid_to_year_end(last[0], last[1], last[0]))
+        c = counts[counts["clinic_id"] == clinic]
+        want = set()
+        for step, (year, month_num, _, total) in enumerate(months, start=1):
+            w = ref.month_weights(c, month_num)
+            if w is None:
+                want.add((step, year, month_num, total, None, None))
+            else:
+                want |= {(step, year, month_num, total, d, n) for d, n in ref.allocate(total, w).items()}
+        if not months:
+            want.add((None, None, None, None, None, None))
+        mine = {(r["step"], r["year"], r["month_num"], r["predicted_cases"], r["disease"], r["cases"]) for r in rows}
+        assert mine == want, clinic
+
+
+def test_next_year_report_rows_match_numpy(spark, sf001, counts):
+    got = {}
+    for r in modelling.next_year_report(spark, sf001).collect():
+        got.setdefault(r["clinic_id"], []).append(r)
+    for clinic, s, labels, X, y in per_clinic(counts):
+        if len(y) < 6:
+            continue
+        m = ref.fit(X, y)
+        last = max(zip(s["year"], s["month_num"]))
+        months = ref.recursive(m, labels, [float(v) for v in s["total_cases"]], ref.grid_next(*last))
+        c = counts[counts["clinic_id"] == clinic]
+        split = {}
+        for step, (year, month_num, _, total) in enumerate(months, start=1):
+            split[step] = ref.allocate(total, ref.month_weights(c, month_num, uniform=True))
+        horizon = {}
+        for parts in split.values():
+            for d, n in parts.items():
+                horizon[d] = horizon.get(d, 0) + n
+        ranks = {d: i + 1 for i, d in enumerate(sorted(horizon, key=lambda d: (-horizon[d], d.encode("utf-8"))))}
+        want = {(step, d, n, horizon[d], ranks[d]) for step, parts in split.items() for d, n in parts.items()}
+        mine = {(r["step"], r["disease"], r["cases"], r["horizon_cases"], r["horizon_rank"]) for r in got[clinic]}
+        assert mine == want, clinic
+
+
+def test_forecast_by_disease_series_matches_numpy(spark, sf001, counts):
+    got = {}
+    for r in modelling.forecast_by_disease_series(spark, sf001).collect():
+        got.setdefault((r["clinic_id"], r["disease"]), []).append(r)
+    keyed = counts.assign(key=counts["disease"].str.lower().str.rstrip(" "))
+    n_series = 0
+    for (clinic, key), c in keyed.groupby(["clinic_id", "key"]):
+        s = ref.series_of(c)
+        labels, X, y = ref.feature_matrix(s)
+        name = min(c["disease"], key=lambda d: d.encode("utf-8"))
+        if len(y) < 6:
+            assert (clinic, name) not in got
+            continue
+        m = ref.fit(X, y)
+        last = max(zip(s["year"], s["month_num"]))
+        want = ref.recursive(m, labels, [float(v) for v in s["total_cases"]],
+                             ref.grid_to_year_end(last[0], last[1], last[0]))
+        mine = sorted(got.get((clinic, name), []), key=lambda r: r["step"])
+        n_series += bool(want)
+        assert [(r["year"], r["month_num"], r["predicted_cases"]) for r in mine] == [(a, b, d) for a, b, _, d in want]
+        assert all(close(r["value"], w[2]) for r, w in zip(mine, want))
+    assert n_series > 0
+
+
+def test_training_statistics_and_scores_match_numpy(spark, sf001, counts):
+    med = {(r["clinic_id"], r["feature"]): r["median"] for r in modelling.impute_median(spark, sf001).collect()}
+    std = {(r["clinic_id"], r["feature"]): (r["mean"], r["scale"])
+           for r in modelling.standardize_features(spark, sf001).collect()}
+    scores = {}
+    for r in modelling.score_features(spark, sf001).collect():
+        scores.setdefault(r["clinic_id"], []).append(r)
+    metrics = {r["clinic_id"]: r for r in modelling.regression_metrics(spark, sf001).collect()}
+    for clinic, s, labels, X, y in per_clinic(counts):
+        if len(y) < 6:
+            continue
+        names = ["m_sin", "m_cos", "lag_1", "lag_2", "lag_3", "lag_6", "roll3", "roll6", "roll12"] + \
+            [f"weather_{x}" for x in labels]
+        n_train = max(1, int(math.floor(0.8 * len(y))))
+        train = ref.fit(X[:n_train], y[:n_train])
+        for j, name in enumerate(names):
+            assert close(med[(clinic, name)], train["medians"][j])
+            assert close(std[(clinic, name)][0], train["means"][j]) and close(std[(clinic, name)][1], train["scales"][j])
+        full = ref.fit(X, y)
+        p = ref.predict(full, X)
+        mine = sorted(scores[clinic], key=lambda r: (r["year"], r["month_num"], r["month"].encode(), r["weather"].encode()))
+        assert all(close(r["prediction"], q) for r, q in zip(mine, p))
+        sse = float(((y - p) ** 2).sum())
+        sst = float(((y - y.mean()) ** 2).sum())
+        assert close(metrics[clinic]["r2"], 1 - sse / sst) and metrics[clinic]["n"] == len(y)
