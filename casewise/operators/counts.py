@@ -218,3 +218,23 @@ def new_cells_with_ids(counts: DataFrame, rebuilt: DataFrame) -> DataFrame:
     numbered = new.withColumn("rn", F.row_number().over(within)).join(offsets, bucket, "inner")
     return numbered.select((F.col("offset") + F.col("rn")).cast("long").alias("id"),
                            "clinic_id", "year", "month", "month_num", "weather", "disease", "cases")
+
+
+def reconcile_counts(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """Stored against rebuilt cases per cell, with the difference.
+
+    Cells compare the disease without case or trailing spaces.  A cell
+    present on one side only has 0 on the other.  Both sides are reduced to
+    one row per cell before the full outer join.
+    """
+    s = (stored.withColumn("key", disease_key("disease")).groupBy(*CELL)
+         .agg(F.sum("cases").cast("long").alias("stored_cases"), F.min("disease").alias("stored_disease")))
+    r = (rebuilt.withColumn("key", disease_key("disease")).groupBy(*CELL)
+         .agg(F.sum("cases").cast("long").alias("rebuilt_cases"), F.min("disease").alias("rebuilt_disease")))
+    j = s.join(r, CELL, "full_outer")
+    stored_cases = F.coalesce("stored_cases", F.lit(0).cast("long"))
+    rebuilt_cases = F.coalesce("rebuilt_cases", F.lit(0).cast("long"))
+    return j.select("clinic_id", "year", "month_num", "key",
+                    F.coalesce("stored_disease", "rebuilt_disease").alias("disease"),
+                    stored_cases.alias("stored_cases"), rebuilt_cases.alias("rebuilt_cases"),
+                    (rebuilt_cases - stored_cases).alias("difference"))

@@ -179,3 +179,14 @@ def approx_patients_per_month(spark: SparkSession, data_dir: str, rsd: float = 0
 def run_correct_case_counts(spark: SparkSession, data_dir: str, target: str) -> str:
     """Publish the corrected count table as a new version (redelivered changes count once)."""
     return write_versioned(correct_case_counts(spark, data_dir), target, partition_by=["year"])
+
+
+def count_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of notes left out of the rebuilt counts, per reason."""
+    return cnt.exclusion_report(_notes(spark, data_dir), _encounters(spark, data_dir))
+
+
+def count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored counts against counts rebuilt from notes, per clinic, month and disease key."""
+    rebuilt = cnt.build_case_counts(_notes(spark, data_dir), _encounters(spark, data_dir))
+    return cnt.reconcile_counts(_stored(spark, data_dir), rebuilt)

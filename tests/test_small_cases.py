@@ -62,8 +62,8 @@ def test_disease_and_code(spark):
 
 
 def test_median_fill_and_metrics(spark):
-    rows = spark.createDataFrame([(1, [1.0]), (1, [2.0]), (1, [3.0]), (1, [4.0]), (1, [None])],
-                                 "k int, x array<double>")
+    rows = spark.createDataFrame([(1, [v], ["f"], 0) for v in (1.0, 2.0, 3.0, 4.0, None)],
+                                 "k int, x array<double>, feature_names array<string>, total_cases long")
     assert mdl.training_medians(rows, ["k"]).collect()[0]["medians"] == [2.5]
     scored = spark.createDataFrame([(1, 1.0, 1.0), (1, 2.0, 2.0), (1, 3.0, 5.0)], "k int, y double, prediction double")
     m = mdl.regression_metrics(scored, ["k"]).collect()[0]
