@@ -20,7 +20,7 @@ MODULES = [counting, modelling, reporting, payloads, integrity]
 def find_job(name: str):
     for module in MODULES:
         fn = getattr(module, name, None)
-        if callable(fn) and not name.startswith("_"):
+        if callable(fn) and not name.startswith("_") and fn.__module__ == module.__name__:
             return fn
     raise SystemExit(f"unknown job {name}")
 

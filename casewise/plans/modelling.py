@@ -16,7 +16,7 @@ from casewise.functions import disease_key, month_cos, month_sin
 from casewise.operators import forecast as fc
 from casewise.operators import model as mdl
 from casewise.operators import series as ser
-from casewise.operators.shares import allocate_largest_remainder, month_disease_totals, weights_from_totals
+from casewise.operators import shares as sh
 from casewise.session import cut_lineage
 from casewise.sources.tables import read_table, write_versioned
 
@@ -325,8 +325,8 @@ def forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
     monthly = series_table(counts, KEYS)
     totals = forecast_to_year_end(monthly, KEYS).select(*KEYS, "step", "year", "month", "month_num",
                                                         "predicted_cases")
-    weights = weights_from_totals(cut_lineage(month_disease_totals(counts, KEYS)), KEYS)
-    split = allocate_largest_remainder(totals, weights, group=KEYS + ["step"], on=KEYS + ["month_num"],
+    weights = sh.weights_from_totals(cut_lineage(sh.month_disease_totals(counts, KEYS)), KEYS)
+    split = sh.allocate_largest_remainder(totals, weights, group=KEYS + ["step"], on=KEYS + ["month_num"],
                                        total="predicted_cases")
     months = totals.join(split, KEYS + ["step"], "left")
     return _report_metrics(monthly).join(months, KEYS, "left").select(
@@ -349,8 +349,8 @@ def next_year_report(spark: SparkSession, data_dir: str, n: int = 12) -> DataFra
     totals = fc.recursive_forecast(models_from(monthly, KEYS), monthly, KEYS,
                                    lambda y, m: fc.grid_next_months(y, m, n)).select(
         *KEYS, "step", "year", "month_num", "predicted_cases")
-    weights = weights_from_totals(cut_lineage(month_disease_totals(counts, KEYS)), KEYS, uniform=True)
-    split = allocate_largest_remainder(totals, weights, group=KEYS + ["step"], on=KEYS + ["month_num"],
+    weights = sh.weights_from_totals(cut_lineage(sh.month_disease_totals(counts, KEYS)), KEYS, uniform=True)
+    split = sh.allocate_largest_remainder(totals, weights, group=KEYS + ["step"], on=KEYS + ["month_num"],
                                        total="predicted_cases")
     horizon = split.groupBy(*KEYS, "disease").agg(F.sum("cases").cast("long").alias("horizon_cases"))
     horizon = horizon.withColumn("horizon_rank", F.row_number().over(

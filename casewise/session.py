@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "casewise",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, driver_memory: str | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs rely on.
 
     Timestamps without zone are local clinic time and timestamps with zone
     are UTC, so the session zone is pinned to UTC.  Adaptive execution
     coalesces small shuffles and splits skewed join partitions at run time.
+    ``driver_memory`` matters only for local mode, where the driver runs
+    every task; on a cluster the executors' memory is set by the deployment.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -33,6 +35,8 @@ def build_session(master: str | None = None, app_name: str = "casewise",
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     return builder.getOrCreate()
 
 
