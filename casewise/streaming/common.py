@@ -34,11 +34,16 @@ def read_stream(spark: SparkSession, path: str, schema: StructType,
     return reader.parquet(stream_path(spark, path))
 
 
-def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
-    """Write one micro-batch's rows into its own partition of ``path``, replacing a replay."""
+def write_batch(df: DataFrame, batch_id: int, path: str, partition_by: list[str] | None = None) -> None:
+    """Write one micro-batch's rows into its own partitions of ``path``, replacing a replay.
+
+    ``partition_by`` adds leading partition columns (for pruning later reads);
+    the batch id is always the last one, so a replayed batch overwrites
+    exactly the partitions it wrote before.
+    """
     (df.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
+     .partitionBy(*(partition_by or []), "batch_id").parquet(path))
 
 
 def has_output(spark: SparkSession, path: str) -> bool:
