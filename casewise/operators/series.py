@@ -44,9 +44,17 @@ def lag_columns(keys: list[str], cast: str = "double") -> dict[str, Column]:
     return {f"lag_{n}": F.lag("total_cases", n).over(w).cast(cast) for n in LAGS}
 
 
-def rolling_columns(keys: list[str]) -> dict[str, Column]:
+def rolling_columns(keys: list[str], include_current: bool = True) -> dict[str, Column]:
+    """Trailing means over k rows ending at the current row, or (without it) the k rows before it.
+
+    Including the current row puts the target into its own features, so
+    holdout scores do not measure forecast skill; ``include_current=False``
+    uses only earlier rows, as the forecast steps do.
+    """
     w = series_window(keys)
-    return {f"roll{k}": F.avg("total_cases").over(w.rowsBetween(-(k - 1), 0)) for k in ROLLS}
+    if include_current:
+        return {f"roll{k}": F.avg("total_cases").over(w.rowsBetween(-(k - 1), 0)) for k in ROLLS}
+    return {f"roll{k}": F.avg("total_cases").over(w.rowsBetween(-k, -1)) for k in ROLLS}
 
 
 def add_lags(monthly: DataFrame, keys: list[str] | None = None) -> DataFrame:
@@ -55,10 +63,11 @@ def add_lags(monthly: DataFrame, keys: list[str] | None = None) -> DataFrame:
     return monthly.withColumns(lag_columns(keys, "long"))
 
 
-def add_rolling_means(monthly: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Means of the up to 3, 6 and 12 rows ending at and including each row."""
+def add_rolling_means(monthly: DataFrame, keys: list[str] | None = None,
+                      include_current: bool = True) -> DataFrame:
+    """Means of the up to 3, 6 and 12 rows ending at and including each row (or before it)."""
     keys = keys or ["clinic_id"]
-    return monthly.withColumns(rolling_columns(keys))
+    return monthly.withColumns(rolling_columns(keys, include_current))
 
 
 def weather_labels(keys: list[str]) -> Column:

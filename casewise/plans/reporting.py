@@ -74,6 +74,14 @@ def dashboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         "clinic_id", "year", "disease", "cases", "position")
 
 
+def select_year(summary: DataFrame, year: int | None = None) -> DataFrame:
+    """Keep one year of a yearly summary: ``year`` if given, else each clinic's latest."""
+    if year is not None:
+        return summary.where(F.col("year") == year)
+    latest = summary.groupBy("clinic_id").agg(F.max("year").alias("year"))
+    return summary.join(latest, ["clinic_id", "year"], "left_semi")
+
+
 def distinct_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Years present per clinic, ascending, with the latest flagged."""
     years = _counts(spark, data_dir).select("clinic_id", "year").distinct()

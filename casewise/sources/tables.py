@@ -62,3 +62,13 @@ def read_versioned(spark: SparkSession, target: str, schema=None) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(current)
+
+
+def read_counts(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Scan chosen columns of the count table, exposing ``month_num`` as ``monthnum``.
+
+    Only the chosen columns are read from Parquet.
+    """
+    counts = read_table(spark, data_dir, "disease_counts")
+    chosen = columns or counts.columns
+    return counts.select(*[counts[c].alias("monthnum") if c == "month_num" else counts[c] for c in chosen])
