@@ -49,13 +49,18 @@ def dedupe_change_log(changes: DataFrame) -> DataFrame:
         chain_ok.alias("chain_ok"))
 
 
-def change_events(changes: DataFrame, encounters: DataFrame) -> DataFrame:
+def change_events(changes: DataFrame, encounters: DataFrame, scope: str = "month") -> DataFrame:
     """Signed per-cell events of the change log: cell, seq, delta, spelling.
 
     Changes whose encounter is missing or has no time do nothing.  Inserts
     with a diagnosis add 1; updates with both diagnoses present and different
-    disease keys give -1 on the old cell and +1 on the new.
+    disease keys give -1 on the old cell and +1 on the new.  With
+    ``scope="year"`` the -1 applies to the old disease in every month of the
+    encounter's year, as the database trigger's year-wide condition does; a
+    month whose cell does not exist is skipped like any missing cell.
     """
+    if scope not in ("month", "year"):
+        raise ValueError("scope is 'month' or 'year'")
     e = encounter_times(encounters).where(F.col("schedule_time").isNotNull())
     c = (distinct_changes(changes).join(e, "screening_id", "inner")
          .withColumns({
@@ -73,10 +78,14 @@ def change_events(changes: DataFrame, encounters: DataFrame) -> DataFrame:
         .when(moved, F.array(
             F.struct(F.lit(-1).alias("delta"), F.col("old_key").alias("key"), F.col("old_disease").alias("disease")),
             F.struct(F.lit(1).alias("delta"), F.col("new_key").alias("key"), F.col("new_disease").alias("disease"))))
-    return (c.where(insert | moved)
-            .select("clinic_id", "year", "month_num", "seq", F.explode(parts).alias("ev"))
-            .select("clinic_id", "year", "month_num", F.col("ev.key").alias("key"), "seq",
-                    F.col("ev.delta").alias("delta"), F.col("ev.disease").alias("disease")))
+    events = (c.where(insert | moved)
+              .select("clinic_id", "year", "month_num", "seq", F.explode(parts).alias("ev"))
+              .select("clinic_id", "year", "month_num", F.col("ev.key").alias("key"), "seq",
+                      F.col("ev.delta").alias("delta"), F.col("ev.disease").alias("disease")))
+    if scope == "year":
+        every_month = F.when(F.col("delta") < 0, F.sequence(F.lit(1), F.lit(12))).otherwise(F.array("month_num"))
+        events = events.withColumn("month_num", F.explode(every_month))
+    return events
 
 
 def floored_totals(events: DataFrame, starts: DataFrame, chunk: int = SEQ_CHUNK) -> DataFrame:
@@ -136,13 +145,14 @@ def overlay_corrections(counts: DataFrame, corrected: DataFrame) -> DataFrame:
 
 
 def correct_case_counts(counts: DataFrame, changes: DataFrame, encounters: DataFrame,
-                        chunk: int = SEQ_CHUNK) -> DataFrame:
+                        chunk: int = SEQ_CHUNK, scope: str = "month") -> DataFrame:
     """Apply the diagnosis change log to the stored count table.
 
     Returns every resulting row: stored rows (the smallest-id row of a cell
     takes its changes; others are untouched) and created cells with a null
     id, the creating change's spelling, the English month name and the
-    two-season weather.
+    two-season weather.  ``scope="year"`` reproduces the database trigger,
+    which lowers the old disease in every month of the encounter's year.
     """
-    corrected = cell_corrections(counts, change_events(changes, encounters), chunk)
+    corrected = cell_corrections(counts, change_events(changes, encounters, scope), chunk)
     return overlay_corrections(counts, corrected)

@@ -165,3 +165,19 @@ def test_staged_rows_conform(spark):
            for r in conform_staged_counts(df).collect()]
     assert out == [(2024, 3, "March", "Hot", "Flu", 3), (2024, 3, "March", "Hot", "Flu", 0),
                    (2024, 5, "May", "Hot", "Flu", 0)]
+
+
+def test_year_scope_lowers_every_month_of_the_year(spark):
+    t = dt.datetime(2024, 1, 5)
+    counts = spark.createDataFrame([
+        (1, 1, 2024, "January", 1, "Sunny", "a", 5), (2, 1, 2024, "February", 2, "Sunny", "a", 5),
+        (3, 1, 2023, "February", 2, "Sunny", "a", 5)], COUNTS)
+    enc = spark.createDataFrame([(10, 1, t)], ENC)
+    now = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    changes = spark.createDataFrame([(1, "update", 100, 10, "a", "b", now)], CHANGES)
+    by_month = {(r["year"], r["month_num"], r["disease"]): r["cases"]
+                for r in cor.correct_case_counts(counts, changes, enc).collect()}
+    by_year = {(r["year"], r["month_num"], r["disease"]): r["cases"]
+               for r in cor.correct_case_counts(counts, changes, enc, scope="year").collect()}
+    assert by_month == {(2024, 1, "a"): 4, (2024, 2, "a"): 5, (2023, 2, "a"): 5, (2024, 1, "b"): 1}
+    assert by_year == {(2024, 1, "a"): 4, (2024, 2, "a"): 4, (2023, 2, "a"): 5, (2024, 1, "b"): 1}
