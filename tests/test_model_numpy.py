@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from casewise.plans import modelling
-from tests import reference_model as ref
+from tests import numpy_model as ref
 
 
 @pytest.fixture(scope="module")
