@@ -117,21 +117,20 @@ def start_corrected_counts(changes: DataFrame, counts: DataFrame, encounters: Da
     Floors make the result depend on seq order, and rows may arrive out of
     order, so each batch first lands in a change log, then every cell the
     batch touches is recomputed from the log in seq order and its absolute
-    count is emitted.  A cell lies in one encounter month, so the log is
-    partitioned by the encounter's year and month and a batch reads only
-    the months it touched.
+    count is emitted.  A cell lies in one encounter year, so the log is
+    partitioned by the encounter's year and a batch reads only the years it
+    touched.
     """
     spark = counts.sparkSession
-    timed = _timed_encounters(encounters).select(
-        "screening_id", F.year("schedule_time").alias("log_year"), F.month("schedule_time").alias("log_month"))
+    timed = _timed_encounters(encounters).select("screening_id", F.year("schedule_time").alias("log_year"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         located = cor.distinct_changes(batch).join(timed, "screening_id", "inner")
-        write_batch(located, batch_id, log, partition_by=["log_year", "log_month"])
+        write_batch(located, batch_id, log, partition_by=["log_year"])
         touched = cor.change_events(batch, encounters).select(*CELL).distinct()
-        months = touched.select(F.col("year").alias("log_year"), F.col("month_num").alias("log_month")).distinct()
-        so_far = (spark.read.parquet(log).join(months, ["log_year", "log_month"], "left_semi")
-                  .where(F.col("batch_id") <= batch_id).drop("batch_id", "log_year", "log_month"))
+        years = touched.select(F.col("year").alias("log_year")).distinct()
+        so_far = (spark.read.parquet(log).join(years, ["log_year"], "left_semi")
+                  .where(F.col("batch_id") <= batch_id).drop("batch_id", "log_year"))
         events = cor.change_events(so_far, encounters).join(touched, CELL, "left_semi")
         write_batch(cor.cell_corrections(counts, events), batch_id, sink)
 
