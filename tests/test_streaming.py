@@ -93,3 +93,16 @@ def test_stream_forecast_documents_equals_batch(spark, sf, tmp_path):
     pq.write_table(last, inbox / "part-999.parquet")
     got = jobs.stream_forecast_documents(spark, sf, payloads_path=str(inbox), root=root)
     assert normalized(got.collect()) == normalized(read_forecast_documents(spark, sf).collect())
+
+
+def test_bounded_dedupe_state_still_counts_old_visits(spark, sf, tmp_path):
+    inbox = tmp_path / "notes"
+    # Notes arrive in the order they were written, with a redelivered file at the end.
+    chunks, last = split_files(f"{sf}/doctor_notes.parquet", inbox, [("created_at", "ascending")], 3,
+                               repeat_last_rows=0)
+    pq.write_table(last, inbox / "part-998.parquet")
+    pq.write_table(last, inbox / "part-999.parquet")
+    got = jobs.stream_case_counts(spark, sf, notes_path=str(inbox), root=str(tmp_path / "job"),
+                                  dedupe_horizon="30 days")
+    batch = cnt.build_case_counts(read_table(spark, sf, "doctor_notes"), read_table(spark, sf, "screening_data"))
+    assert normalized(got.collect()) == normalized(batch.collect())
