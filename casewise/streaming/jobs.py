@@ -65,10 +65,12 @@ def read_case_counts(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def stream_case_counts(spark: SparkSession, data_dir: str, notes_path: str | None = None,
-                       root: str | None = None, dedupe_horizon: str | None = None) -> DataFrame:
+                       root: str | None = None, dedupe_horizon: str | None = None,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Monthly case counts kept current from a stream of notes, however late each note is."""
     root = root or work_dir(spark, "stream_case_counts")
-    notes = read_stream(spark, notes_path or table_path(data_dir, "doctor_notes"), DOCTOR_NOTES)
+    notes = read_stream(spark, notes_path or table_path(data_dir, "doctor_notes"), DOCTOR_NOTES,
+                        max_files_per_trigger)
     start_case_counts(notes, read_table(spark, data_dir, "screening_data"), f"{root}/sink", f"{root}/checkpoint",
                       dedupe_horizon)
     return read_case_counts(spark, f"{root}/sink")

@@ -97,12 +97,13 @@ def test_stream_forecast_documents_equals_batch(spark, sf, tmp_path):
 
 def test_bounded_dedupe_state_still_counts_old_visits(spark, sf, tmp_path):
     inbox = tmp_path / "notes"
-    # Notes arrive in the order they were written, with a redelivered file at the end.
+    # Notes arrive in the order they were written, one file per micro-batch, and the last file is
+    # delivered twice, so the copy arrives in a later batch than the original.
     chunks, last = split_files(f"{sf}/doctor_notes.parquet", inbox, [("created_at", "ascending")], 3,
                                repeat_last_rows=0)
     pq.write_table(last, inbox / "part-998.parquet")
     pq.write_table(last, inbox / "part-999.parquet")
     got = jobs.stream_case_counts(spark, sf, notes_path=str(inbox), root=str(tmp_path / "job"),
-                                  dedupe_horizon="30 days")
+                                  dedupe_horizon="30 days", max_files_per_trigger=1)
     batch = cnt.build_case_counts(read_table(spark, sf, "doctor_notes"), read_table(spark, sf, "screening_data"))
     assert normalized(got.collect()) == normalized(batch.collect())
