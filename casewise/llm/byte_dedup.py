@@ -51,7 +51,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400, id_col: str = "doc
     of ``docs`` are not read.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("digest"), F.col(text_col).alias("text"))
-    found = repeated_windows(texts, length, max(1, length // 6), False, repeated_strings)
+    found = repeated_windows(texts, length, False, repeated_strings)
     found = found.withColumnsRenamed({"id": "i", "digest": "d"})
     cut = F.arrow_udf(cut_bytes(length), f"struct<kept:binary,spans:{RUNS}>")
     return (texts.join(found, F.expr("id <=> i and digest = d"), "left")

@@ -99,7 +99,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 35, id_col: str = "d
     own = [c for c in docs.columns if c not in ("n_words", "kept", "spans")]
     rows = docs.select(F.struct(*own).alias("row"), F.xxhash64(text_col).alias("digest"))
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("digest"), F.col(text_col).alias("text"))
-    found = repeated_windows(texts, length, max(1, length // 6), True, repeated_factors)
+    found = repeated_windows(texts, length, True, repeated_factors)
     found = found.withColumnsRenamed({"id": "i", "digest": "d"})
     cut = F.arrow_udf(cut_words(length), f"struct<kept:string,n_words:long,spans:{RUNS}>")
     return (rows.join(found, (F.col("row")[id_col].eqNullSafe(F.col("i"))) & (F.col("digest") == F.col("d")), "left")
