@@ -20,7 +20,7 @@ def powers(base: int, n: int) -> np.ndarray:
     """base**0 .. base**(n-1) modulo 2**64, kept between calls."""
     have = _powers.get(base)
     if have is None or len(have) < n:
-        steps = np.full(max(n, 1 << 20), base, dtype=np.uint64)
+        steps = np.full(1 << max(10, int(n).bit_length()), base, dtype=np.uint64)
         steps[0] = 1
         have = _powers[base] = np.cumprod(steps)
     return have[:n]

@@ -41,6 +41,19 @@ def units_of(data: np.ndarray, offsets: np.ndarray, words: bool) -> tuple[np.nda
     return slice_hash(prefix_sums(BYTE_CODES[data]), starts, stops), first
 
 
+def read_units(batch: pa.RecordBatch, words: bool) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """The units of neighbouring rows at a time, from a column ``text`` or ``units``, with each row's offset."""
+    given = "units" in batch.schema.names
+    data, offsets = flat_bytes(batch["units" if given else "text"])
+    for i, j in parts(offsets, PART):
+        part, first = data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i]
+        if not given:
+            part, first = units_of(part, first, words)
+        elif words:
+            part, first = np.frombuffer(part.tobytes(), dtype=np.uint64), first // 8
+        yield i, j, part, first
+
+
 def anchored_runs(codes: np.ndarray, offsets: np.ndarray, window: int, anchor: int):
     """Runs of neighbouring windows with one anchor: first window, end, anchor hash, content hash."""
     n = len(codes)
@@ -69,34 +82,20 @@ def anchored_runs(codes: np.ndarray, offsets: np.ndarray, window: int, anchor: i
 
 
 def list_runs(window: int, anchor: int, words: bool):
-    """Arrow mapper from (id, digest, text) to one row per run; with a column ``wanted``, only in those slices."""
-    def pieces(units: np.ndarray, first: np.ndarray, wanted: pa.Array | None) -> Iterator[tuple[int, int, np.ndarray]]:
-        """Texts that are worked on together: the first one, where it begins within its text, and all offsets."""
-        if wanted is not None:
-            start, count = (wanted.flatten().field(k).to_numpy() for k in ("start", "count"))
-            doc = np.repeat(np.arange(len(wanted)), wanted.value_lengths().to_numpy())
-            for d, s, n in zip(doc.tolist(), start.tolist(), count.tolist()):
-                yield d, s, first[d] + s + np.array([0, n + window - 1])
-        elif len(first) > 2:
-            yield 0, 0, first
-        else:
-            for begin in range(0, max(1, len(units) - window + 1), PART):
-                yield 0, begin, np.array([begin, min(len(units), begin + PART + window - 1)])
-
+    """Arrow mapper from documents to one row per run."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = flat_bytes(batch["text"])
-            for i, j in parts(offsets, PART):
-                units, first = units_of(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i], words)
+            for i, j, units, first in read_units(batch, words):
                 codes = units if words else BYTE_CODES[units]
-                wanted = batch["wanted"].slice(i, j - i) if "wanted" in batch.schema.names else None
-                for doc, begin, bounds in pieces(units, first, wanted):
-                    start, end, key, body = anchored_runs(codes[bounds[0]:bounds[-1]], bounds - bounds[0], window, anchor)
-                    own = np.searchsorted(bounds - bounds[0], start, side="right") - 1
-                    row = pa.array(i + doc + own)
+                for begin in range(0, max(1, len(codes) - window + 1), PART if j == i + 1 else len(codes) + 1):
+                    piece = codes[begin:begin + PART + window - 1] if j == i + 1 else codes
+                    bounds = first if j > i + 1 else np.array([0, len(piece)])
+                    start, end, key, body = anchored_runs(piece, bounds, window, anchor)
+                    doc = np.searchsorted(bounds, start, side="right") - 1
+                    row = pa.array(i + doc)
                     yield pa.record_batch({
                         "id": batch["id"].take(row), "digest": batch["digest"].take(row),
-                        "start": pa.array((start + begin - (bounds - bounds[0])[own]).astype(np.int32)),
+                        "start": pa.array((start + begin - bounds[doc]).astype(np.int32)),
                         "count": pa.array((end - start).astype(np.int32)),
                         "key": pa.array(key.view(np.int64)), "body": pa.array(body.view(np.int64))})
     return work
@@ -106,11 +105,8 @@ def cut_contents(window: int, words: bool):
     """Arrow mapper from documents with their wanted runs to the units of each run."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = flat_bytes(batch["text"])
-            wanted = batch["wanted"]
-            for i, j in parts(offsets, PART):
-                units, first = units_of(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i], words)
-                rows = wanted.slice(i, j - i)
+            for i, j, units, first in read_units(batch, words):
+                rows = batch["wanted"].slice(i, j - i)
                 inner = rows.flatten()
                 start, count = (inner.field(k).to_numpy() for k in ("start", "count"))
                 begin = start + np.repeat(first[:-1], rows.value_lengths().to_numpy())
@@ -161,50 +157,44 @@ def match_groups(window: int, words: bool, matcher: Matcher):
     return work
 
 
-def settle_runs(docs: DataFrame, runs: DataFrame, window: int, words: bool, matcher: Matcher, most: int) -> tuple[list[DataFrame], DataFrame]:
-    """Repeated windows among ``runs``, and the runs that share an anchor with over ``most`` different contents."""
-    runs = stored(runs, "runs")
+def repeated_windows(docs: DataFrame, window: int, words: bool, matcher: Matcher, most: int = 5000,
+                     anchors: tuple[int, ...] | None = None) -> DataFrame:
+    """Per document with a repeated window: ``id``, ``digest`` and ``runs``, ranges of window starts.
+
+    ``docs`` has ``id``, ``digest`` (a hash of the text, which tells apart
+    rows that repeat an id) and ``text``, or its ``units``.
+
+    A common phrase can be the anchor of any number of different contents.
+    Where there are more than ``most``, these contents are searched in the
+    same way as a corpus of their own, with the next longer of ``anchors``.
+    The last anchor is the window itself, which leaves nothing to compare, so
+    no group has to fit into one task.
+    """
+    anchor, *longer = anchors or (window // 5 + 1, window - window // 12, window)
+    runs = stored(docs.mapInArrow(list_runs(window, anchor, words), RUN), "runs")
     shared = stored(runs.groupBy("key").agg(F.count("*").alias("n"), (F.min("body") == F.max("body")).alias("alike"))
                     .where("n > 1").drop("n"), "anchors")
     runs = stored(runs.join(shared, "key"), "shared-runs")
     differing = runs.where("not alike")
     contents = differing.groupBy("key", "body").agg(
         F.min(F.struct("id", "digest", "start", "count")).alias("at"), F.count("*").cast("int").alias("copies"))
+    wanted = contents.groupBy(F.col("at.id").alias("i"), F.col("at.digest").alias("d")).agg(
+        F.collect_list(F.struct("key", "body", "copies", "at.start", "at.count")).alias("wanted"))
+    contents = stored(docs.join(wanted, F.expr("id <=> i and digest = d")).drop("id", "digest", "i", "d")
+                      .mapInArrow(cut_contents(window, words), "key long, body long, copies int, units binary"), "contents")
     crowded = stored(contents.groupBy("key").count().where(F.col("count") > most).select("key"), "crowded-anchors")
-    contents = contents.join(crowded, "key", "left_anti").select("at.*", "key", "body", "copies")
-    matched = (with_slices(docs, contents)
-               .mapInArrow(cut_contents(window, words), "key long, body long, copies int, units binary")
+    matched = [contents.join(crowded, "key", "left_anti").select("key", "body", "copies", "units")
                .repartition("key").sortWithinPartitions("key")
-               .mapInArrow(match_groups(window, words, matcher), f"key long, body long, runs {RUNS}"))
-    matched = stored(matched.where("size(runs) > 0"), "matched")
+               .mapInArrow(match_groups(window, words, matcher), f"key long, body long, runs {RUNS}").where("size(runs) > 0")]
+    if not crowded.isEmpty():
+        rest = contents.join(crowded, "key", "left_semi")
+        units = F.octet_length("units") / (8 if words else 1)
+        matched.append(rest.where("copies > 1").select("key", "body", F.array(F.struct(
+            F.lit(0).alias("first"), (units - window + 1).cast("int").alias("last"))).alias("runs")))
+        matched.append(repeated_windows(rest.select(F.col("key").alias("id"), F.col("body").alias("digest"), "units"),
+                                        window, words, matcher, most, tuple(longer)).toDF("key", "body", "runs"))
+    matched = stored(reduce(DataFrame.union, matched), "matched")
     some = differing.join(matched, ["key", "body"]).select("id", "digest", F.expr(
         "transform(runs, r -> struct(start + r.first as first, start + r.last as last))").alias("runs"))
     whole = runs.where("alike").select("id", "digest", F.expr("array(struct(start as first, start + count as last))").alias("runs"))
-    return [some, whole], differing.join(crowded, "key", "left_semi")
-
-
-def with_slices(docs: DataFrame, slices: DataFrame) -> DataFrame:
-    """The documents that ``slices`` (id, digest, start, count, ...) name, each with the list of its slices."""
-    columns = [c for c in slices.columns if c not in ("id", "digest")]
-    wanted = slices.groupBy(F.col("id").alias("i"), F.col("digest").alias("d")).agg(F.collect_list(F.struct(*columns)).alias("wanted"))
-    return docs.join(wanted, F.expr("id <=> i and digest = d")).select("id", "digest", "text", "wanted")
-
-
-def repeated_windows(docs: DataFrame, window: int, words: bool, matcher: Matcher, most: int = 5000) -> DataFrame:
-    """Per document with a repeated window: ``id``, ``digest`` and ``runs``, ranges of window starts.
-
-    ``docs`` has ``id``, ``digest`` (a hash of the text, which tells apart
-    rows that repeat an id) and ``text``.  A common phrase can be the anchor
-    of any number of different contents.  Beyond ``most`` of them, their
-    windows are filed again under longer anchors, and in the end each under
-    all of its own content, so that no group has to fit into one task.
-    """
-    runs = docs.mapInArrow(list_runs(window, max(1, window // 6), words), RUN)
-    found = []
-    for longer in (window - window // 12, window, None):
-        settled, crowded = settle_runs(docs, runs, window, words, matcher, most)
-        found += settled
-        if longer is None or crowded.isEmpty():
-            break
-        runs = with_slices(docs, crowded.select("id", "digest", "start", "count")).mapInArrow(list_runs(window, longer, words), RUN)
-    return reduce(DataFrame.union, found).groupBy("id", "digest").agg(F.flatten(F.collect_list("runs")).alias("runs"))
+    return some.union(whole).groupBy("id", "digest").agg(F.flatten(F.collect_list("runs")).alias("runs"))
