@@ -28,16 +28,16 @@ BLOCK = ("part int, start long, doc_ids array<long>, lengths array<int>, "
 
 def code_ids(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The ids by falling frequency, the control bytes and the rank bytes."""
-    ranked, at, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    order = np.argsort(-counts, kind="stable")
-    place = np.empty(len(order), dtype=np.uint32)
-    place[order] = np.arange(len(order))
-    ranks = place[at].astype("<u4")
+    counts = np.bincount(ids)
+    ranked = np.argsort(-counts, kind="stable")[:np.count_nonzero(counts)]
+    place = np.zeros(len(counts), dtype="<u4")
+    place[ranked] = np.arange(len(ranked))
+    ranks = place[ids]
     more = (ranks > 0xFF).astype(np.uint8) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
     padded = np.concatenate([more, np.zeros(-len(more) % 4, np.uint8)]).reshape(-1, 4)
     control = padded[:, 0] | padded[:, 1] << 2 | padded[:, 2] << 4 | padded[:, 3] << 6
     data = ranks.view(np.uint8).reshape(-1, 4)[np.arange(4) <= more[:, None]]
-    return ranked[order].astype("<u4"), control.astype(np.uint8), data
+    return ranked.astype("<u4"), control.astype(np.uint8), data
 
 
 def decode_ids(ranked: np.ndarray, control: np.ndarray, data: np.ndarray, n: int) -> np.ndarray:
@@ -52,7 +52,7 @@ def decode_ids(ranked: np.ndarray, control: np.ndarray, data: np.ndarray, n: int
 
 
 def encode_blocks(definition: str, last: int):
-    """Arrow mapper from (id, text) in order to coded blocks of about eight million bytes of text."""
+    """Arrow mapper from (id, text) in order to coded blocks of about four million bytes of text."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, start = BatchEncoder(definition), TaskContext.get().partitionId(), 0
         for batch in batches:

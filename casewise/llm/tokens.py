@@ -118,7 +118,7 @@ class BatchEncoder(WordEncoder):
         return gather(ids, back, lengths)[0], lengths
 
 
-def text_parts(texts: pa.Array, most: int = 1 << 23) -> Iterator[tuple[int, pa.Array]]:
+def text_parts(texts: pa.Array, most: int = 1 << 22) -> Iterator[tuple[int, pa.Array]]:
     """Slices of neighbouring texts with at most ``most`` bytes each, or one longer text, and where each begins."""
     for i, j in parts(flat_bytes(texts)[1], most):
         yield i, texts.slice(i, j - i)
