@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from casewise.llm.arrays import flat_bytes, gather
+from casewise.llm.storage import stored
 from casewise.llm.suffix_sort import sort_suffixes
 from casewise.llm.tokens import WordEncoder, text_parts
 
@@ -192,6 +193,6 @@ def decode_pieces(ids: F.Column, model_path: str) -> F.Column:
 def pieces_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids of every document, and a digest of the text that they decode to."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], PIECE_BPE)
-    encoded = encode_pieces(spark.read.parquet(f"{data_dir}/documents.parquet"), path)
+    encoded = stored(encode_pieces(spark.read.parquet(f"{data_dir}/documents.parquet"), path), "piece-ids", "zstd")
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids",
                           F.sha2(decode_pieces(F.col("ids"), path), 256).alias("decoded_sha256"))
