@@ -15,10 +15,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from casewise.llm.tokens import tokenizer_json
+from casewise.llm.storage import stored
+from casewise.llm.tokens import BatchEncoder, tokenizer_json
 
+PART = 500
 #: Start of a turn, end of its role, end of the turn.
 MARKERS = ("<|turn|>", "<|says|>", "<|over|>")
 CONTROL = MARKERS + ("<|im_start|>", "<|im_end|>", "<|endoftext|>", "<|startoftext|>", "<s>", "</s>", "<unk>",
@@ -37,26 +38,24 @@ def unescape(text: str) -> str:
     return ESCAPED.sub(r"\1\2", text)
 
 
-def assemble(turns: list[tuple[str, str]], encode, first: int, learn: str) -> tuple[str, np.ndarray, np.ndarray]:
+def assemble(turns: list[dict], shown: list[str], coded: list[np.ndarray], first: int, learn: str) -> tuple[str, np.ndarray, np.ndarray]:
     """One conversation as a string, ids, and a mask over the ids of all texts by the role ``learn``.
 
-    ``first`` is the lowest of the three reserved ids.
+    ``shown`` and ``coded`` have each turn's escaped role and text, and their
+    ids; ``first`` is the lowest of the three reserved ids.
     """
-    escaped = [escape(x) for turn in turns for x in turn]
-    segments = iter(encode(escaped))
-    string, ids, edges, at = [], [], [], 0
-    for (role, _), shown_role, shown_text in zip(turns, escaped[::2], escaped[1::2]):
-        string += [MARKERS[0], shown_role, MARKERS[1], shown_text, MARKERS[2]]
-        who, what = next(segments), next(segments)
+    string, ids, edges, at = [], [np.zeros(0, np.int32)], [], 0
+    for turn, role, text, who, what in zip(turns, shown[::2], shown[1::2], coded[::2], coded[1::2]):
+        string += [MARKERS[0], role, MARKERS[1], text, MARKERS[2]]
         ids += [[first], who, [first + 1], what, [first + 2]]
         begin = at + 2 + len(who)
         at = begin + len(what) + 1
-        if role == learn:
+        if turn["role"] == learn:
             edges += [(begin, 1), (begin + len(what), -1)]
     steps = np.zeros(at + 1, dtype=np.int64)
     for place, step in edges:
         steps[place] += step
-    return "".join(string), np.concatenate([np.zeros(0, np.int64), *ids]).astype(np.int32), np.cumsum(steps)[:-1] > 0
+    return "".join(string), np.concatenate(ids).astype(np.int32), np.cumsum(steps)[:-1] > 0
 
 
 def format_conversations(turns: DataFrame, tokenizer_dir: str | None = None, learn: str = "assistant") -> DataFrame:
@@ -71,13 +70,19 @@ def format_conversations(turns: DataFrame, tokenizer_dir: str | None = None, lea
     definition = tokenizer_json(tokenizer_dir)
 
     def work(conversations: pa.Array) -> pa.Array:
-        tokenizer = Tokenizer.from_str(definition)
-        encode = lambda texts: [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
-        rows = [assemble([(t["role"] or "", t["text"] or "") for t in turns], encode, tokenizer.get_vocab_size(), learn)
-                for turns in conversations.to_pylist()]
-        return pa.StructArray.from_arrays(
-            [pa.array([x[0] for x in rows], pa.string()), pa.array([x[1] for x in rows], pa.list_(pa.int32())),
-             pa.array([x[2] for x in rows], pa.list_(pa.bool_()))], ["formatted", "ids", "loss_mask"])
+        encoder, done = BatchEncoder(definition), []
+        first = encoder.tokenizer.get_vocab_size()
+        for at in range(0, len(conversations), PART):
+            rows = conversations.slice(at, PART).to_pylist()
+            shown = [escape(x or "") for turns in rows for t in turns for x in (t["role"], t["text"])]
+            ids, offsets = encoder.encode(pa.array(shown, pa.string()))
+            coded = np.split(ids, offsets[1:-1])
+            ends = np.cumsum([2 * len(turns) for turns in rows]).tolist()
+            made = [assemble(turns, shown[a:b], coded[a:b], first, learn) for turns, a, b in zip(rows, [0, *ends], ends)]
+            done.append(pa.StructArray.from_arrays(
+                [pa.array(x, kind) for x, kind in zip(zip(*made), (pa.string(), pa.list_(pa.int32()), pa.list_(pa.bool_())))],
+                ["formatted", "ids", "loss_mask"]))
+        return pa.concat_arrays(done)
 
     made = F.arrow_udf(work, "struct<formatted:string,ids:array<int>,loss_mask:array<boolean>>")
     return (turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
@@ -89,7 +94,7 @@ def read_conversations(formatted: DataFrame, tokenizer_dir: str | None = None) -
     definition = tokenizer_json(tokenizer_dir)
 
     def work(ids: pa.Array, masks: pa.Array) -> pa.Array:
-        tokenizer = Tokenizer.from_str(definition)
+        tokenizer = BatchEncoder(definition).tokenizer
         first = tokenizer.get_vocab_size()
         decode = lambda pieces: [unescape(x) for x in tokenizer.decode_batch([p.tolist() for p in pieces], skip_special_tokens=False)]
         out = []
@@ -109,7 +114,7 @@ def read_conversations(formatted: DataFrame, tokenizer_dir: str | None = None) -
 
 def conversations_report(turns: DataFrame) -> DataFrame:
     """Format all conversations, read them back, and digest what came back."""
-    back = read_conversations(format_conversations(turns))
+    back = read_conversations(stored(format_conversations(turns), "conversations", "zstd"))
     script = F.concat_ws("", F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))))
     return back.select(
         "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(script, 256).alias("turns_sha256"),
