@@ -13,6 +13,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from casewise.functions import disease_key, disease_of, month_name, two_seasons
+from casewise.session import cut_lineage
 
 CELL = ["clinic_id", "year", "month_num", "key"]
 COUNT_COLUMNS = ["id", "clinic_id", "year", "month", "month_num", "weather", "disease", "cases"]
@@ -56,14 +57,12 @@ def build_case_counts(notes: DataFrame, encounters: DataFrame) -> DataFrame:
 
     ``cases`` counts notes (note ids are unique in the notes table; the
     streaming variant also drops redelivered ids).  ``disease`` is the
-    smallest spelling of the key in binary order.  Aggregation is partial
-    per task before the shuffle on the cell.
+    smallest spelling of the key in binary order.  Notes are counted per
+    spelling first, so the smallest one is sought among few rows.
     """
     counted = with_cell(countable_notes(notes, encounters))
-    cells = counted.groupBy(*CELL).agg(
-        F.min("disease").alias("disease"),
-        F.count("*").alias("cases"),
-    )
+    spellings = counted.groupBy(*CELL, "disease").agg(F.count("*").alias("cases"))
+    cells = spellings.groupBy(*CELL).agg(F.min("disease").alias("disease"), F.sum("cases").alias("cases"))
     return finish_cells(cells).select(
         "clinic_id", "year", "month", "month_num", "weather", "disease", "cases")
 
@@ -155,8 +154,8 @@ def merge_increments(counts: DataFrame, increments: DataFrame) -> DataFrame:
     cell gets a null id, the increment's smallest spelling, the English month
     name and the two-season weather.
     """
-    inc = (increments.withColumn("key", disease_key("disease"))
-           .groupBy(*CELL).agg(F.sum("cases").alias("inc"), F.min("disease").alias("new_disease")))
+    inc = cut_lineage(increments.withColumn("key", disease_key("disease"))
+                      .groupBy(*CELL).agg(F.sum("cases").alias("inc"), F.min("disease").alias("new_disease")))
     targets = _cell_targets(counts)
     matched = inc.join(targets, CELL, "left")
     bumps = matched.where(F.col("target_id").isNotNull()).select(F.col("target_id").alias("id"), "inc")

@@ -133,10 +133,10 @@ def allocate_largest_remainder(totals: DataFrame, weights: DataFrame, group: lis
     dec = "decimal(38,0)"
     joined = totals.join(weights, on, "inner")
     product = F.col(total).cast(dec) * F.col("weight").cast(dec)
-    with_parts = joined.withColumns({
-        "base": F.floor(product / F.col("weight_sum").cast(dec)).cast("long"),
-        "rem": F.pmod(product, F.col("weight_sum").cast(dec)),
-    })
+    weight_sum = F.col("weight_sum").cast(dec)
+    # A decimal quotient is rounded; without the remainder it is a whole number and exact.
+    with_parts = joined.withColumn("rem", F.pmod(product, weight_sum)).withColumn(
+        "base", ((product - F.col("rem")) / weight_sum).cast("long"))
     g = Window.partitionBy(*group)
     ranked = with_parts.withColumns({
         "leftover": F.col(total) - F.sum("base").over(g),

@@ -164,15 +164,18 @@ def note_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("lag_days").alias("max_lag_days"))
 
 
-def approx_patients_per_month(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct patients per clinic and month with a HyperLogLog++ sketch.
+def approx_patients_per_month(spark: SparkSession, data_dir: str, precision: int = 14) -> DataFrame:
+    """Approximate distinct patients per clinic and month with a HyperLogLog sketch.
+
+    Small months are exact or nearly so; at ``precision`` 14 the error stays
+    under one percent for large ones.
 
     Sketches merge map-side, so the shuffle carries one small sketch per
     clinic-month and task instead of every patient id.
     """
     e = _encounters(spark, data_dir).where(F.col("schedule_time").isNotNull() & F.col("user_id").isNotNull())
     return (e.groupBy("clinic_id", F.year("schedule_time").alias("year"), F.month("schedule_time").alias("month_num"))
-            .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("patients"),
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", precision)).cast("double").alias("patients"),
                  F.count("*").alias("encounters")))
 
 

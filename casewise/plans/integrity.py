@@ -112,9 +112,9 @@ def run_integrity_audit(spark: SparkSession, data_dir: str, summary: str, quaran
         F.col("row_id").cast("string").alias("row_ref")) for t, (c, r) in DOMAIN_RULES.items()]
     for rel in RELATIONS:
         failing.append(ig.orphan_rows(tables[rel.child], tables[rel.parent], rel).select(
-            F.lit(f"orphan:{rel.name}").alias("check_name"), F.col(rel.column).cast("string").alias("row_ref")))
+            F.lit(f"orphan:{rel.name}").alias("check_name"), F.col(tables[rel.child].columns[0]).cast("string").alias("row_ref")))
     failing.append(ig.find_duplicate_keys(tables["disease_counts"]).where(F.col("key").isNotNull()).select(
-        F.lit("duplicate_key").alias("check_name"), F.explode("ids").cast("string").alias("row_ref")))
+        F.lit("duplicate_key").alias("check_name"), F.explode(F.col("ids").cast("array<string>")).alias("row_ref")))
     rows = failing[0]
     for f in failing[1:]:
         rows = rows.unionByName(f)

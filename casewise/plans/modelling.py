@@ -287,10 +287,21 @@ def forecast_totals_for(counts: DataFrame, keys: list[str]) -> DataFrame:
     return forecast_to_year_end(series_table(counts, keys), keys)
 
 
-def forecast_to_year_end(monthly: DataFrame, keys: list[str]) -> DataFrame:
-    """Recursive forecast to year end from a monthly series table."""
+def forecast_to_year_end(monthly: DataFrame, keys: list[str], year_to: int | None = None,
+                         years_ahead: int | None = None) -> DataFrame:
+    """Recursive forecast from a monthly series table through December of each series' end year.
+
+    The end year is ``year_to``, else the last observed year plus
+    ``years_ahead``, else the last observed year.  An end year before a
+    series' last observed year is an error.
+    """
+    if year_to is not None or years_ahead is not None:
+        latest = monthly.groupBy(*keys).agg(F.max("year").alias("last_year"))
+        refused = latest.where(fc.resolve_end_year(F.col("last_year"), year_to, years_ahead) < F.col("last_year")).first()
+        if refused:
+            raise ValueError(f"the forecast would end before the last observed year of {refused.asDict()}")
     return fc.recursive_forecast(models_from(monthly, keys), monthly, keys,
-                                 lambda y, m: fc.grid_to_year_end(y, m, y))
+                                 lambda y, m: fc.grid_to_year_end(y, m, fc.resolve_end_year(y, year_to, years_ahead)))
 
 
 def forecast_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -313,9 +324,13 @@ def _report_metrics(monthly: DataFrame) -> DataFrame:
                           F.bround("mae", 2).alias("mae"), F.bround("rmse", 2).alias("rmse"))
 
 
-def forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_report(spark: SparkSession, data_dir: str, year_to: int | None = None,
+                    years_ahead: int | None = None) -> DataFrame:
     """Flagship report: holdout metrics and a per-disease forecast to year end per clinic.
 
+    ``year_to`` or ``years_ahead`` moves the end of the forecast to a later
+    December (see ``forecast_to_year_end``).
+
     Each forecast month's whole total is split over that calendar month's
     disease weights, else the clinic's all-month weights; a month with
     neither keeps one row with a null disease, and a clinic with no future
@@ -323,7 +338,7 @@ def forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     counts = _counts(spark, data_dir)
     monthly = series_table(counts, KEYS)
-    totals = forecast_to_year_end(monthly, KEYS).select(*KEYS, "step", "year", "month", "month_num",
+    totals = forecast_to_year_end(monthly, KEYS, year_to, years_ahead).select(*KEYS, "step", "year", "month", "month_num",
                                                         "predicted_cases")
     weights = sh.weights_from_totals(cut_lineage(sh.month_disease_totals(counts, KEYS)), KEYS)
     split = sh.allocate_largest_remainder(totals, weights, group=KEYS + ["step"], on=KEYS + ["month_num"],

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from casewise.functions import period_label, strip_whitespace, title_case, two_seasons
+from casewise.functions import disease_key, period_label, strip_whitespace, title_case, two_seasons
 from casewise.operators import shares as sh
 from casewise.operators.series import SERIES_ORDER
 from casewise.sources import staged as stg
@@ -193,3 +193,33 @@ def staged_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     order = Window.partitionBy("clinic_code").orderBy(*SERIES_ORDER)
     return totals.select("clinic_code", "year", "month", "month_num", "weather", "total_cases",
                          F.row_number().over(order).cast("int").alias("step"))
+
+
+def outbreak_alerts(spark: SparkSession, data_dir: str, least_months: int = 9, deviations: float = 2.0) -> DataFrame:
+    """Months in which a clinic recorded far more cases of a disease than at the same season of earlier years.
+
+    The baseline of a month is the same calendar month and its two neighbours
+    in every earlier year, as far as the clinic reported anything then; a
+    disease missing from a reported month had no cases.  Alerts exceed the
+    baseline's mean by more than ``deviations`` population standard deviations.
+    """
+    counts = read_table(spark, data_dir, "disease_counts").select(
+        "clinic_id", (F.col("year") * 12 + F.col("month_num")).alias("at"), disease_key("disease").alias("key"), "disease", "cases")
+    monthly = (counts.groupBy("clinic_id", "key", "at", "disease").agg(F.sum("cases").alias("cases"))
+               .groupBy("clinic_id", "key", "at").agg(F.min("disease").alias("disease"), F.sum("cases").alias("cases")))
+    reported = counts.groupBy("clinic_id").agg(F.collect_set("at").alias("reported"))
+    series = monthly.groupBy("clinic_id", "key").agg(
+        F.min("disease").alias("disease"), F.collect_list(F.struct("at", "cases")).alias("months"))
+    earlier = F.filter("reported", lambda m: (F.col("month.at") - m >= 11) & (F.pmod(F.col("month.at") - m + 1, F.lit(12)) <= 2))
+    total = lambda values: F.aggregate(values, F.lit(0.0), lambda a, x: a + x)
+    rows = (series.join(reported, "clinic_id").withColumn("by_month", F.map_from_entries("months"))
+            .withColumn("month", F.explode("months")).where("month.cases > 0")
+            .withColumn("baseline", F.transform(earlier, lambda m: F.coalesce(F.col("by_month")[m], F.lit(0)).cast("double")))
+            .withColumn("baseline_months", F.size("baseline")).where(F.col("baseline_months") >= least_months)
+            .withColumn("baseline_mean", total(F.col("baseline")) / F.col("baseline_months")))
+    spread = F.sqrt(total(F.transform("baseline", lambda x: (x - F.col("baseline_mean")) * (x - F.col("baseline_mean")))) / F.col("baseline_months"))
+    year = F.floor((F.col("month.at") - 1) / 12).cast("int")
+    return (rows.withColumn("threshold", F.col("baseline_mean") + deviations * spread)
+            .where(F.col("month.cases") > F.col("threshold") + 0.000001)
+            .select("clinic_id", "disease", year.alias("year"), (F.col("month.at") - 12 * year).cast("int").alias("month_num"),
+                    F.col("month.cases").alias("cases"), "baseline_months", "baseline_mean", "threshold"))

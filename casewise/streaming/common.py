@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
@@ -54,10 +54,13 @@ def has_output(spark: SparkSession, path: str) -> bool:
 
 
 def latest_per_key(spark: SparkSession, path: str, schema: StructType, keys: list[str]) -> DataFrame:
-    """The newest row per key across all batches written to ``path``."""
+    """The newest row per key across all batches written to ``path``.
+
+    The schema is declared, so a sink whose batches had no rows reads as empty.
+    """
     if not has_output(spark, path):
         return spark.createDataFrame([], schema)
-    rows = spark.read.parquet(path)
+    rows = spark.read.schema(StructType([*schema.fields, StructField("batch_id", LongType())])).parquet(path)
     newest = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
     return (rows.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1)
             .select(*schema.fieldNames()))

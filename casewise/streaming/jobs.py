@@ -26,32 +26,22 @@ def _timed_encounters(encounters: DataFrame) -> DataFrame:
     return encounter_times(encounters).where(F.col("schedule_time").isNotNull())
 
 
-def counted_note_stream(notes: DataFrame, encounters: DataFrame, dedupe_horizon: str | None = None) -> DataFrame:
+def counted_note_stream(notes: DataFrame, encounters: DataFrame) -> DataFrame:
     """Countable notes of a note stream, each id once, placed in its encounter's cell.
 
-    By default every counted id stays in state, so a redelivery is dropped
-    however late it comes.  ``dedupe_horizon`` (e.g. "7 days") bounds that
-    state instead: ids are remembered for that long after the note was
-    written (``created_at``, not the visit time, so notes about old visits
-    still count), and notes delivered later than that after being written
-    are dropped as late.
+    Every counted id stays in state, so a redelivery is dropped however late
+    it comes and no note is ever too late to count.
     """
-    n = notes.where(F.col("diagnosis").isNotNull()).select(
-        F.col("id").alias("note_id"), "screening_id", "diagnosis", "created_at")
-    if dedupe_horizon:
-        n = n.withWatermark("created_at", dedupe_horizon).dropDuplicatesWithinWatermark(["note_id"])
-    else:
-        n = n.dropDuplicates(["note_id"])
-    return with_cell(n.drop("created_at").join(_timed_encounters(encounters), "screening_id", "inner"))
+    n = notes.where(F.col("diagnosis").isNotNull()).select(F.col("id").alias("note_id"), "screening_id", "diagnosis")
+    return with_cell(n.dropDuplicates(["note_id"]).join(_timed_encounters(encounters), "screening_id", "inner"))
 
 
-def start_case_counts(notes: DataFrame, encounters: DataFrame, sink: str, checkpoint: str,
-                      dedupe_horizon: str | None = None) -> None:
+def start_case_counts(notes: DataFrame, encounters: DataFrame, sink: str, checkpoint: str) -> None:
     """Run the cell-count stream until the available notes are processed.
 
     Each micro-batch emits the absolute count of every cell it changed.
     """
-    cells = counted_note_stream(notes, encounters, dedupe_horizon).groupBy(*CELL).agg(
+    cells = counted_note_stream(notes, encounters).groupBy(*CELL).agg(
         F.count("*").alias("cases"), F.min("disease").alias("disease"))
     writer = cells.writeStream.outputMode("update").foreachBatch(lambda df, i: write_batch(df, i, sink))
     run_available(writer, checkpoint)
@@ -65,14 +55,12 @@ def read_case_counts(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def stream_case_counts(spark: SparkSession, data_dir: str, notes_path: str | None = None,
-                       root: str | None = None, dedupe_horizon: str | None = None,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Monthly case counts kept current from a stream of notes, however late each note is."""
     root = root or work_dir(spark, "stream_case_counts")
     notes = read_stream(spark, notes_path or table_path(data_dir, "doctor_notes"), DOCTOR_NOTES,
                         max_files_per_trigger)
-    start_case_counts(notes, read_table(spark, data_dir, "screening_data"), f"{root}/sink", f"{root}/checkpoint",
-                      dedupe_horizon)
+    start_case_counts(notes, read_table(spark, data_dir, "screening_data"), f"{root}/sink", f"{root}/checkpoint")
     return read_case_counts(spark, f"{root}/sink")
 
 
@@ -144,7 +132,8 @@ def start_corrected_counts(changes: DataFrame, counts: DataFrame, encounters: Da
         write_batch(located, batch_id, log, partition_by=["log_year"])
         touched = cor.change_events(batch, encounters).select(*CELL).distinct()
         years = touched.select(F.col("year").alias("log_year")).distinct()
-        so_far = (spark.read.parquet(log).join(years, ["log_year"], "left_semi")
+        stored = located.schema.add("batch_id", "long")
+        so_far = (spark.read.schema(stored).parquet(log).join(years, ["log_year"], "left_semi")
                   .where(F.col("batch_id") <= batch_id).drop("batch_id", "log_year"))
         events = cor.change_events(so_far, encounters).join(touched, CELL, "left_semi")
         write_batch(cor.cell_corrections(counts, events), batch_id, sink)

@@ -95,15 +95,22 @@ def test_stream_forecast_documents_equals_batch(spark, sf, tmp_path):
     assert normalized(got.collect()) == normalized(read_forecast_documents(spark, sf).collect())
 
 
-def test_bounded_dedupe_state_still_counts_old_visits(spark, sf, tmp_path):
-    inbox = tmp_path / "notes"
-    # Notes arrive in the order they were written, one file per micro-batch, and the last file is
-    # delivered twice, so the copy arrives in a later batch than the original.
-    chunks, last = split_files(f"{sf}/doctor_notes.parquet", inbox, [("created_at", "ascending")], 3,
-                               repeat_last_rows=0)
-    pq.write_table(last, inbox / "part-998.parquet")
-    pq.write_table(last, inbox / "part-999.parquet")
-    got = jobs.stream_case_counts(spark, sf, notes_path=str(inbox), root=str(tmp_path / "job"),
-                                  dedupe_horizon="30 days", max_files_per_trigger=1)
-    batch = cnt.build_case_counts(read_table(spark, sf, "doctor_notes"), read_table(spark, sf, "screening_data"))
-    assert normalized(got.collect()) == normalized(batch.collect())
+STREAMS = {
+    "doctor_notes": [(jobs.stream_case_counts, "notes_path"), (jobs.stream_monthly_totals, "notes_path")],
+    "diagnosis_changes": [(jobs.stream_corrected_counts, "changes_path")],
+    "schedule_changes": [(jobs.stream_reschedules, "changes_path")],
+    "forecast_payloads": [(jobs.stream_forecast_documents, "payloads_path")],
+}
+
+
+@pytest.mark.parametrize("table,job,option", [(t, *j) for t, js in STREAMS.items() for j in js])
+def test_streams_go_on_after_a_batch_without_rows(spark, data_root, tmp_path, table, job, option):
+    small = str(data_root / "sf0.001")
+    rows = pq.read_table(f"{small}/{table}.parquet")
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    pq.write_table(rows.slice(0, 0), inbox / "part-0.parquet")
+    job(spark, small, root=str(tmp_path / "job"), **{option: str(inbox)}).count()
+    pq.write_table(rows, inbox / "part-1.parquet")
+    got = job(spark, small, root=str(tmp_path / "job"), **{option: str(inbox)})
+    assert normalized(got.collect()) == normalized(job(spark, small).collect())
