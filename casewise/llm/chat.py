@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casewise.llm.storage import stored
-from casewise.llm.tokens import BatchEncoder, tokenizer_json
+from casewise.llm.tokens import kept_encoder, tokenizer_json
 
 PART = 500
 #: Start of a turn, end of its role, end of the turn.
@@ -70,7 +70,7 @@ def format_conversations(turns: DataFrame, tokenizer_dir: str | None = None, lea
     definition = tokenizer_json(tokenizer_dir)
 
     def work(conversations: pa.Array) -> pa.Array:
-        encoder, done = BatchEncoder(definition), []
+        encoder, done = kept_encoder(definition), []
         first = encoder.tokenizer.get_vocab_size()
         for at in range(0, len(conversations), PART):
             rows = conversations.slice(at, PART).to_pylist()
@@ -94,7 +94,7 @@ def read_conversations(formatted: DataFrame, tokenizer_dir: str | None = None) -
     definition = tokenizer_json(tokenizer_dir)
 
     def work(ids: pa.Array, masks: pa.Array) -> pa.Array:
-        tokenizer = BatchEncoder(definition).tokenizer
+        tokenizer = kept_encoder(definition).tokenizer
         first = tokenizer.get_vocab_size()
         decode = lambda pieces: [unescape(x) for x in tokenizer.decode_batch([p.tolist() for p in pieces], skip_special_tokens=False)]
         out = []

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casewise.llm.storage import stored
-from casewise.llm.tokens import BatchEncoder, text_parts, tokenizer_json, with_last
+from casewise.llm.tokens import kept_encoder, text_parts, tokenizer_json, with_last
 
 PIECES = "doc_id long, piece int, start long, length int, ids binary, part int, nth long"
 
@@ -25,7 +25,7 @@ PIECES = "doc_id long, piece int, start long, length int, ids binary, part int,
 def cut_pieces(definition: str, size: int, last: int):
     """Arrow mapper from (id, text) to pieces of at most ``size`` ids, numbered by length within the partition."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = BatchEncoder(definition), TaskContext.get().partitionId()
+        encoder, part = kept_encoder(definition), TaskContext.get().partitionId()
         seen = np.zeros(size + 1, dtype=np.int64)
         for batch in batches:
             for i, texts in text_parts(batch["text"]):

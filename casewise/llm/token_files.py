@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casewise.llm.tokens import BatchEncoder, text_parts, tokenizer_json, with_last
+from casewise.llm.tokens import kept_encoder, text_parts, tokenizer_json, with_last
 from casewise.session import work_dir
 
 LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3) + 1
@@ -54,7 +54,7 @@ def decode_ids(ranked: np.ndarray, control: np.ndarray, data: np.ndarray, n: int
 def encode_blocks(definition: str, last: int):
     """Arrow mapper from (id, text) in order to coded blocks of about four million bytes of text."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, start = BatchEncoder(definition), TaskContext.get().partitionId(), 0
+        encoder, part, start = kept_encoder(definition), TaskContext.get().partitionId(), 0
         for batch in batches:
             for i, texts in text_parts(batch["text"]):
                 ids, offsets = with_last(*encoder.encode(texts), last)

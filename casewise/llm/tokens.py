@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import sys
 from collections.abc import Iterator
 from itertools import chain
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +38,7 @@ class WordEncoder:
     whole: str
     before_text = ""
 
-    def __init__(self, most: int = 1_000_000):
+    def __init__(self, most: int = 800_000):
         self.most = most
         self.forget()
 
@@ -118,6 +120,19 @@ class BatchEncoder(WordEncoder):
         return gather(ids, back, lengths)[0], lengths
 
 
+def kept_encoder(definition: str) -> BatchEncoder:
+    """The encoder of this worker process.
+
+    A worker runs many tasks, but the functions sent with a task are gone
+    after it.  A module stays, so the encoder and the words that it knows are
+    kept in one.
+    """
+    kept = sys.modules.setdefault(f"{__name__}.kept", ModuleType("kept"))
+    if getattr(kept, "definition", None) != definition:
+        kept.definition, kept.encoder = definition, BatchEncoder(definition)
+    return kept.encoder
+
+
 def text_parts(texts: pa.Array, most: int = 1 << 22) -> Iterator[tuple[int, pa.Array]]:
     """Slices of neighbouring texts with at most ``most`` bytes each, or one longer text, and where each begins."""
     for i, j in parts(flat_bytes(texts)[1], most):
