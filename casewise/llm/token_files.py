@@ -102,7 +102,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     sizes = blocks.groupBy("part").agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda n, x: n + x)).alias("n"))
     before = sizes.select("part", F.coalesce(
         F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"))
-    return (blocks.join(before, "part").withColumn("start", F.col("start") + F.col("before")).drop("part", "before")
+    # One row of two numbers per written file, so the blocks need not be shuffled to meet it.
+    return (blocks.join(F.broadcast(before), "part").withColumn("start", F.col("start") + F.col("before")).drop("part", "before")
             .mapInArrow(read_blocks, "doc_id long, start long, ids binary"))
 
 
