@@ -3,7 +3,10 @@
     python -m casewise forecast_report --data /data/clinic --out /out/forecast_report
 
 The result is published as a new version of the output table (see
-``casewise.sources.tables.write_versioned``).
+``casewise.sources.tables.write_versioned``).  Jobs named ``run_...`` write
+their tables themselves and take one ``--out`` folder for each:
+
+    python -m casewise run_integrity_audit --data /data/clinic --out /out/summary /out/failing_rows
 """
 
 from __future__ import annotations
@@ -13,8 +16,9 @@ import argparse
 from casewise.plans import counting, integrity, modelling, payloads, reporting
 from casewise.session import build_session
 from casewise.sources.tables import write_versioned
+from casewise.streaming import jobs as streaming
 
-MODULES = [counting, modelling, reporting, payloads, integrity]
+MODULES = [counting, modelling, reporting, payloads, integrity, streaming]
 
 
 def find_job(name: str):
@@ -29,12 +33,15 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="casewise", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="job name, e.g. forecast_report or build_case_counts")
     parser.add_argument("--data", required=True, help="folder holding <table>.parquet files")
-    parser.add_argument("--out", required=True, help="output table folder")
+    parser.add_argument("--out", required=True, nargs="+", help="output table folder, or folders of a run_ job")
     parser.add_argument("--partition-by", nargs="*", default=None)
     args = parser.parse_args(argv)
     spark = build_session()
-    result = find_job(args.job)(spark, args.data)
-    print(write_versioned(result, args.out, partition_by=args.partition_by))
+    job = find_job(args.job)
+    if args.job.startswith("run_"):
+        job(spark, args.data, *args.out)
+    else:
+        print(write_versioned(job(spark, args.data), args.out[0], partition_by=args.partition_by))
 
 
 if __name__ == "__main__":

@@ -115,16 +115,14 @@ def cell_corrections(counts: DataFrame, events: DataFrame, chunk: int = SEQ_CHUN
     """
     stored = (counts.withColumn("key", disease_key("disease"))
               .groupBy(*CELL).agg(F.min("id").alias("target_id"), F.min_by("cases", "id").alias("x0")))
-    # A cell that is not stored exists from its first increment on; decrements
-    # before that find no cell and do nothing.
+    # A cell that is not stored exists from its first increment on.  Decrements
+    # before that do nothing, as they do at the floor of a cell that starts at
+    # zero, so only cells without any increment have to be left out.
     births = (events.where(F.col("delta") > 0).groupBy(*CELL)
               .agg(F.min("seq").alias("born"), F.min_by("disease", "seq").alias("new_disease")))
-    live = (events.join(stored.select(*CELL, F.lit(True).alias("is_stored")), CELL, "left")
-            .join(births, CELL, "left")
-            .where(F.col("is_stored").isNotNull() | (F.col("seq") >= F.col("born"))))
-    totals = floored_totals(live.select(*CELL, "seq", "delta"), stored.select(*CELL, "x0"), chunk)
-    return (totals.join(stored.select(*CELL, "target_id"), CELL, "left")
-            .join(births.select(*CELL, "new_disease"), CELL, "left")
+    totals = floored_totals(events.select(*CELL, "seq", "delta"), stored.select(*CELL, "x0"), chunk)
+    return (totals.join(stored.select(*CELL, "target_id"), CELL, "left").join(births, CELL, "left")
+            .where(F.col("target_id").isNotNull() | F.col("born").isNotNull())
             .select(*CELL, "target_id",
                     F.when(F.col("target_id").isNull(), F.col("new_disease")).alias("disease"), "cases"))
 

@@ -159,7 +159,7 @@ def start_forecast_documents(payloads: DataFrame, sink: str, quarantine: str, ch
     """Run the payload stream: flatten valid bodies, quarantine the rest, once per batch."""
     def apply(batch: DataFrame, batch_id: int) -> None:
         write_batch(pl.quarantined_payloads(batch), batch_id, quarantine)
-        write_batch(pl.forecast_documents(batch).drop("diseases"), batch_id, sink)
+        write_batch(pl.forecast_documents(batch).drop("diseases", "has_total"), batch_id, sink)
 
     run_available(payloads.writeStream.foreachBatch(apply), checkpoint)
 

@@ -1,11 +1,13 @@
 """Jobs that write tables: what they publish can be read back and is complete."""
 
 import json
+from collections import Counter
 
 import pytest
 
+from casewise.__main__ import main
 from casewise.operators.shares import allocate_largest_remainder
-from casewise.plans import integrity, modelling, payloads, reporting
+from casewise.plans import counting, modelling, payloads, reporting
 from casewise.sources.payloads import parse_payloads
 from casewise.sources.staged import read_counts_csv
 from casewise.sources.tables import read_versioned
@@ -14,7 +16,7 @@ from tests.compare import normalized
 
 def test_audit_writes_every_failing_row(spark, data_root, tmp_path):
     odd = str(data_root / "odd")
-    integrity.run_integrity_audit(spark, odd, str(tmp_path / "summary"), str(tmp_path / "rows"))
+    main(["run_integrity_audit", "--data", odd, "--out", str(tmp_path / "summary"), str(tmp_path / "rows")])
     summary = {r["check_name"]: r["failures"] for r in read_versioned(spark, str(tmp_path / "summary")).collect()}
     rows = {r["check_name"]: r["count"] for r in read_versioned(spark, str(tmp_path / "rows")).groupBy("check_name").count().collect()}
     orphans = {k: v for k, v in summary.items() if k.startswith("orphan:") and v}
@@ -96,3 +98,39 @@ def test_alerts_and_scores_match_a_plain_count(spark, data_root):
     got = {(r["clinic_id"], r["lead_months"]): (r["forecasts"], r["predicted_cases"], r["actual_cases"])
            for r in payloads.score_served_forecasts(spark, sf).collect()}
     assert scores and got == {k: (len(v), sum(p for p, _ in v), sum(a for _, a in v)) for k, v in scores.items()}
+
+
+def test_drift_matches_a_plain_comparison(spark, data_root):
+    sf = str(data_root / "sf0.001")
+    fresh = {}
+    for r in payloads.allocate_payload_totals(spark, sf).collect():
+        split = fresh.setdefault((r["payload_id"], r["position"]), Counter())
+        split[r["disease"].strip().lower()] += r["cases"]
+    want = {}
+    for r in spark.read.parquet(f"{sf}/forecast_payloads.parquet").collect():
+        try:
+            body = json.loads(r["body"])
+        except ValueError:
+            continue
+        for i, f in enumerate(body.get("forecast") or []):
+            row = want.setdefault((r["clinic_id"], f.get("year"), f.get("monthnum")), [0, 0, 0, 0])
+            row[0] += 1
+            split = fresh.get((r["payload_id"], i))
+            if f.get("predicted_cases") is not None and f.get("diseases") and split is not None:
+                kept = Counter()
+                for d in f["diseases"]:
+                    kept[d["name"].strip().lower()] += int(d["cases"] or 0)
+                row[1] += 1
+                row[2] += int(f["predicted_cases"])
+                row[3] += sum(abs(kept[n] - split[n]) for n in {*kept, *split})
+    got = {tuple(r)[:3]: list(r)[3:] for r in payloads.allocation_drift(spark, sf).collect()}
+    assert any(row[3] for row in want.values()) and got == want
+
+
+@pytest.mark.parametrize("run,job", [
+    (counting.run_build_case_counts, counting.build_case_counts), (counting.run_correct_case_counts, counting.correct_case_counts)])
+def test_published_counts_are_the_job_result(spark, data_root, tmp_path, run, job):
+    sf = str(data_root / "sf0.001")
+    run(spark, sf, str(tmp_path / "counts"))
+    want = job(spark, sf)
+    assert normalized(read_versioned(spark, str(tmp_path / "counts")).select(want.columns).collect()) == normalized(want.collect())
