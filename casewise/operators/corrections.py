@@ -13,12 +13,13 @@ receives a large share of all changes is still spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from casewise.functions import disease_key, disease_of
-from casewise.operators.counts import CELL, COUNT_COLUMNS, encounter_times, finish_cells
+from casewise.operators.counts import CELL, COUNT_COLUMNS, build_case_counts, encounter_times, finish_cells
+from casewise.session import cut_lineage
 
 SEQ_CHUNK = 1 << 20
 
@@ -88,43 +89,62 @@ def change_events(changes: DataFrame, encounters: DataFrame, scope: str = "month
     return events
 
 
-def floored_totals(events: DataFrame, starts: DataFrame, chunk: int = SEQ_CHUNK) -> DataFrame:
-    """Apply signed events per cell in seq order from a start value, flooring at 0.
+def slice_summaries(events: DataFrame, chunk: int = SEQ_CHUNK) -> DataFrame:
+    """What a cell's count needs to know of each slice of ``chunk`` consecutive seq values.
 
-    ``events``: CELL columns, seq, delta.  ``starts``: CELL columns, x0.
-    Returns CELL columns and ``cases`` for every cell that has events.
+    ``events``: CELL columns, seq, delta, disease.  Returns CELL columns,
+    ``slice``, the sum of its changes, their lowest running sum, and the seq
+    and spelling of its first addition (null without one).
     """
-    sliced = events.withColumn("chunk", F.floor(F.col("seq") / F.lit(chunk)))
-    in_chunk = Window.partitionBy(*CELL, "chunk").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-    chunks = (sliced.withColumn("run", F.sum("delta").over(in_chunk))
-              .groupBy(*CELL, "chunk").agg(F.sum("delta").alias("b"), F.min("run").alias("low")))
-    before = Window.partitionBy(*CELL).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    cells = (chunks.withColumn("prior", F.coalesce(F.sum("b").over(before), F.lit(0)))
-             .groupBy(*CELL).agg(F.sum("b").alias("total"), F.min(F.col("prior") + F.col("low")).alias("lowest")))
+    order = Window.partitionBy(*CELL, "slice").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    added = F.when(F.col("delta") > 0, F.struct("seq", "disease"))
+    return (events.withColumn("slice", seq_slice(chunk)).withColumn("run", F.sum("delta").over(order))
+            .groupBy(*CELL, "slice").agg(F.sum("delta").alias("change"), F.min("run").alias("lowest"), F.min(added).alias("added")))
+
+
+def seq_slice(chunk: int = SEQ_CHUNK) -> Column:
+    return F.floor(F.col("seq") / F.lit(chunk))
+
+
+def floored_totals(slices: DataFrame, starts: DataFrame) -> DataFrame:
+    """Every cell's count after all its changes, applied in seq order from a start value and floored at 0.
+
+    ``slices`` are the cells' ``slice_summaries``; ``starts`` has CELL
+    columns, ``x0`` and whatever else is to be kept.  Adds ``cases``,
+    ``floored`` (subtractions that changed nothing) and ``added``, the first
+    addition.
+    """
+    before = Window.partitionBy(*CELL).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    cells = (slices.withColumn("prior", F.coalesce(F.sum("change").over(before), F.lit(0)))
+             .groupBy(*CELL).agg(F.sum("change").alias("change"), F.min(F.col("prior") + F.col("lowest")).alias("lowest"),
+                                 F.min("added").alias("added")))
     x0 = F.coalesce(F.col("x0"), F.lit(0))
+    floored = -F.least(F.lit(0), x0 + F.col("lowest"))
     return (cells.join(starts, CELL, "left")
-            .select(*CELL, (x0 + F.col("total") - F.least(F.lit(0), x0 + F.col("lowest"))).cast("long").alias("cases")))
+            .withColumns({"cases": (x0 + F.col("change") + floored).cast("long"), "floored": floored.cast("long")})
+            .drop("change", "lowest", "x0"))
+
+
+def cell_starts(counts: DataFrame) -> DataFrame:
+    """Each stored cell's row that takes changes (``target_id``, the smallest id) and its count ``x0``."""
+    return (counts.withColumn("key", disease_key("disease"))
+            .groupBy(*CELL).agg(F.min("id").alias("target_id"), F.min_by("cases", "id").alias("x0")))
 
 
-def cell_corrections(counts: DataFrame, events: DataFrame, chunk: int = SEQ_CHUNK) -> DataFrame:
-    """Resulting count of every cell that change events touch.
+def cell_corrections(counts: DataFrame, slices: DataFrame) -> DataFrame:
+    """Resulting count of every cell that changes touch, from the cells' ``slice_summaries``.
 
     Returns CELL columns, ``target_id`` (the stored row that takes the
     changes, null for a created cell), ``disease`` (the creating change's
     spelling for a created cell) and ``cases``.
     """
-    stored = (counts.withColumn("key", disease_key("disease"))
-              .groupBy(*CELL).agg(F.min("id").alias("target_id"), F.min_by("cases", "id").alias("x0")))
     # A cell that is not stored exists from its first increment on.  Decrements
     # before that do nothing, as they do at the floor of a cell that starts at
     # zero, so only cells without any increment have to be left out.
-    births = (events.where(F.col("delta") > 0).groupBy(*CELL)
-              .agg(F.min("seq").alias("born"), F.min_by("disease", "seq").alias("new_disease")))
-    totals = floored_totals(events.select(*CELL, "seq", "delta"), stored.select(*CELL, "x0"), chunk)
-    return (totals.join(stored.select(*CELL, "target_id"), CELL, "left").join(births, CELL, "left")
-            .where(F.col("target_id").isNotNull() | F.col("born").isNotNull())
+    return (floored_totals(slices, cell_starts(counts))
+            .where(F.col("target_id").isNotNull() | F.col("added").isNotNull())
             .select(*CELL, "target_id",
-                    F.when(F.col("target_id").isNull(), F.col("new_disease")).alias("disease"), "cases"))
+                    F.when(F.col("target_id").isNull(), F.col("added.disease")).alias("disease"), "cases"))
 
 
 def overlay_corrections(counts: DataFrame, corrected: DataFrame) -> DataFrame:
@@ -152,5 +172,39 @@ def correct_case_counts(counts: DataFrame, changes: DataFrame, encounters: DataF
     two-season weather.  ``scope="year"`` reproduces the database trigger,
     which lowers the old disease in every month of the encounter's year.
     """
-    corrected = cell_corrections(counts, change_events(changes, encounters, scope), chunk)
-    return overlay_corrections(counts, corrected)
+    slices = slice_summaries(change_events(changes, encounters, scope), chunk)
+    return overlay_corrections(counts, cell_corrections(counts, slices))
+
+
+def notes_after(notes: DataFrame, changes: DataFrame) -> DataFrame:
+    """Notes as they stand after the diagnosis log: id, screening_id and diagnosis.
+
+    A note that the log inserts is added if it is missing; its encounter is
+    the one named by its first 'insert'.  A note's diagnosis is that of its
+    last change, null included.  Updates of unknown notes do nothing.
+    """
+    logged = changes.groupBy(F.col("note_id").alias("id")).agg(
+        F.max(F.struct("seq", "new_diagnosis")).alias("last"),
+        F.min(F.when(F.col("op") == "insert", F.struct("seq", "screening_id"))).alias("inserted"))
+    known = notes.select("id", "screening_id", "diagnosis", F.lit(True).alias("known"))
+    return (known.join(logged, "id", "full_outer").where(F.col("known") | F.col("inserted").isNotNull())
+            .select("id", F.when(F.col("known"), F.col("screening_id")).otherwise(F.col("inserted.screening_id")).alias("screening_id"),
+                    F.when(F.col("last").isNotNull(), F.col("last.new_diagnosis")).otherwise(F.col("diagnosis")).alias("diagnosis")))
+
+
+def replay_audit(counts: DataFrame, notes: DataFrame, changes: DataFrame, encounters: DataFrame) -> DataFrame:
+    """Per cell, the count after replaying the change log against a recount of the changed notes.
+
+    ``floored`` counts the subtractions that found nothing to take away, which
+    is how the two drift apart.  Cells with none of the three are left out.
+    """
+    slices = cut_lineage(slice_summaries(change_events(changes, encounters)))
+    replayed = (overlay_corrections(counts, cell_corrections(counts, slices)).withColumn("key", disease_key("disease"))
+                .select(*CELL, F.col("cases").alias("replayed_cases")))
+    recounted = (build_case_counts(notes_after(notes, changes), encounters).withColumn("key", disease_key("disease"))
+                 .select(*CELL, F.col("cases").alias("recounted_cases")))
+    floored = floored_totals(slices, cell_starts(counts)).where(F.col("floored") > 0).select(*CELL, "floored")
+    sides = replayed.unionByName(recounted, True).unionByName(floored, True)
+    total = {c: F.coalesce(F.sum(c), F.lit(0)).cast("long") for c in ("replayed_cases", "recounted_cases", "floored")}
+    return (sides.groupBy(*CELL).agg(*[v.alias(c) for c, v in total.items()])
+            .withColumn("gap", F.col("replayed_cases") - F.col("recounted_cases")).withColumnRenamed("key", "disease_key"))

@@ -178,12 +178,15 @@ def cascade_key_update(encounters: DataFrame, mapping: DataFrame) -> DataFrame:
                     (F.col("new_id").isNotNull() & (F.col("new_id") != F.col("user_id"))).alias("renumbered"))
 
 
+def rescheduled(encounters: DataFrame, changes: DataFrame) -> DataFrame:
+    """Encounters with the time of their latest change (null included); ``previous_time`` is the one before."""
+    latest = changes.groupBy(F.col("screening_id").alias("id")).agg(F.max(F.struct("seq", "new_time")).alias("last"))
+    after = F.when(F.col("last").isNotNull(), F.col("last.new_time")).otherwise(F.col("schedule_time"))
+    return encounters.join(latest, "id", "left").withColumns({"previous_time": F.col("schedule_time"), "schedule_time": after}).drop("last")
+
+
 def stamp_changed_rows(encounters: DataFrame, changes: DataFrame, run_time) -> DataFrame:
     """Apply each encounter's latest change (null included) and stamp only changed rows."""
-    latest = changes.groupBy("screening_id").agg(F.max(F.struct("seq", "new_time")).alias("last"))
-    e = encounters.select(F.col("id").alias("screening_id"), "schedule_time")
-    j = e.join(latest, "screening_id", "left")
-    after = F.when(F.col("last").isNotNull(), F.col("last.new_time")).otherwise(F.col("schedule_time"))
-    changed = ~after.eqNullSafe(F.col("schedule_time"))
-    return j.select("screening_id", after.alias("schedule_time"),
-                    F.when(changed, F.lit(run_time).cast("timestamp")).alias("updated_at"))
+    changed = ~F.col("schedule_time").eqNullSafe(F.col("previous_time"))
+    return rescheduled(encounters.select("id", "schedule_time"), changes).select(
+        F.col("id").alias("screening_id"), "schedule_time", F.when(changed, F.lit(run_time).cast("timestamp")).alias("updated_at"))

@@ -4,9 +4,8 @@ For a series with training rows X (n x p) and target y, the model fills
 missing values with the training median, standardises each feature by its
 training mean and population deviation (a constant column has scale 1), and
 solves (Z'Z + alpha*I) b = Z'(y - mean(y)) with an unpenalised intercept
-mean(y).  Medians, moments and the p x p cross products are grouped
-aggregations keyed by series, so every series is fitted in the same pass
-and rows are pre-aggregated on the executors before the shuffle.  The final
+mean(y).  Medians, moments and the p x p cross products are keyed by series,
+so every series is fitted in the same pass.  The final
 p x p solve per series is a Gauss-Jordan elimination written with Spark's
 higher-order array functions, so no step leaves the JVM.
 """
@@ -15,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MODEL_COLUMNS = ["n_rows", "feature_names", "medians", "means", "scales", "coefficients", "intercept"]
@@ -87,19 +86,26 @@ def solve_ridge(gram: Column, rhs: Column, p: Column, alpha: float) -> Column:
 def fit_models(rows: DataFrame, keys: list[str], alpha: float = 1.0) -> DataFrame:
     """Fit one ridge model per series on ``rows``.
 
-    ``rows`` holds ``keys``, ``x`` (feature values), ``feature_names`` and
-    ``total_cases``.  Returns keys plus n_rows, feature_names, medians,
-    means, scales, coefficients and intercept.
+    ``rows`` holds ``keys``, ``step`` (unique within a series), ``x`` (feature
+    values), ``feature_names`` and ``total_cases``.  Returns keys plus n_rows,
+    feature_names, medians, means, scales, coefficients and intercept.
+
+    Medians and moments are windows over each series' values, not joins, so
+    rows that are already partitioned by series are fitted without a shuffle.
     """
     if alpha <= 0:
         raise ValueError("alpha must be positive: the weather indicators sum to one")
-    base = rows.select(*keys, "x", "feature_names", F.col("total_cases").cast("double").alias("y"))
-    med = training_medians(base, keys)
-    filled = base.join(med, keys).withColumn("xf", fill_missing(F.col("x"), F.col("medians")))
-    scale = training_scaling(filled, keys)
-    z = (filled.join(scale, keys)
-         .withColumn("z", F.transform(standardized(F.col("xf"), F.col("means"), F.col("scales")),
-                                      lambda v: F.coalesce(v, F.lit(0.0)))))
+    feature = Window.partitionBy(*keys, "i")
+    named = F.arrays_zip(F.col("feature_names").alias("name"), F.col("x").alias("v"))
+    values = (rows.select(*keys, "step", F.col("total_cases").cast("double").alias("y"), F.posexplode(named).alias("i", "f"))
+              .select(*keys, "step", "y", "i", "f.name", "f.v")
+              .withColumn("median", F.median("v").over(feature))
+              .withColumn("v", F.coalesce("v", "median"))
+              .withColumns({"mean": F.avg("v").over(feature), "scale": F.when(
+                  F.min("v").over(feature) == F.max("v").over(feature), F.lit(1.0)).otherwise(F.stddev_pop("v").over(feature))}))
+    z = (values.groupBy(*keys, "step", "y")
+         .agg(F.array_sort(F.collect_list(F.struct("i", "name", "v", "median", "mean", "scale"))).alias("f"))
+         .withColumn("z", F.transform("f", lambda f: F.coalesce((f["v"] - f["mean"]) / f["scale"], F.lit(0.0)))))
     # One vector per row: the flattened outer product z z', then z*y, then z.
     products = F.concat(
         F.flatten(F.transform("z", lambda a: F.transform("z", lambda b: a * b))),
@@ -109,19 +115,17 @@ def fit_models(rows: DataFrame, keys: list[str], alpha: float = 1.0) -> DataFram
     sums = z.groupBy(*keys).agg(
         F.count("*").cast("int").alias("n_rows"),
         F.avg("y").alias("intercept"),
-        F.first("feature_names").alias("feature_names"),
-        F.first("medians").alias("medians"),
-        F.first("means").alias("means"),
-        F.first("scales").alias("scales"),
+        F.first("f").alias("f"),
         vector_to_array(Summarizer.sum(array_to_vector(products))).alias("sums"),
     )
-    p = F.size("feature_names")
+    p = F.size("f")
     gram = F.slice("sums", F.lit(1), p * p)
     zy = F.slice("sums", p * p + 1, p)
     zsum = F.slice("sums", p * p + p + 1, p)
     # Z'(y - mean y) = Z'y - mean(y) * sum(z), exact even when sum(z) is not quite zero.
     rhs = F.zip_with(zy, zsum, lambda a, b: a - F.col("intercept") * b)
-    return sums.select(*keys, "n_rows", "feature_names", "medians", "means", "scales",
+    return sums.select(*keys, "n_rows", F.col("f.name").alias("feature_names"), F.col("f.median").alias("medians"),
+                       F.col("f.mean").alias("means"), F.col("f.scale").alias("scales"),
                        solve_ridge(gram, rhs, p, alpha).alias("coefficients"), "intercept")
 
 

@@ -80,8 +80,8 @@ def weather_flags(labels: Column, weather: Column) -> Column:
     return F.transform(labels, lambda label: F.when(label == weather, F.lit(1.0)).otherwise(F.lit(0.0)))
 
 
-def feature_frame(monthly: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Every series row with all features, warm-up rows included.
+def feature_frame(monthly: DataFrame, keys: list[str] | None = None, include_current: bool = True) -> DataFrame:
+    """Every series row with all features, warm-up rows included (see ``rolling_columns`` for ``include_current``).
 
     Adds m_sin, m_cos, lag_*, roll*, weather_labels and weather_flags in one
     projection over a shared window, so Spark sorts each series once.
@@ -89,16 +89,16 @@ def feature_frame(monthly: DataFrame, keys: list[str] | None = None) -> DataFram
     keys = keys or ["clinic_id"]
     cols = {"m_sin": month_sin("month_num"), "m_cos": month_cos("month_num")}
     cols.update(lag_columns(keys))
-    cols.update(rolling_columns(keys))
+    cols.update(rolling_columns(keys, include_current))
     cols["weather_labels"] = weather_labels(keys)
     return monthly.withColumns(cols).withColumn(
         "weather_flags", weather_flags(F.col("weather_labels"), F.col("weather")))
 
 
-def build_features(monthly: DataFrame, keys: list[str] | None = None) -> DataFrame:
+def build_features(monthly: DataFrame, keys: list[str] | None = None, include_current: bool = True) -> DataFrame:
     """Feature rows of each series, from the seventh row on (all lags known)."""
     keys = keys or ["clinic_id"]
-    return feature_frame(monthly, keys).where(F.col(f"lag_{WARMUP}").isNotNull())
+    return feature_frame(monthly, keys, include_current).where(F.col(f"lag_{WARMUP}").isNotNull())
 
 
 def feature_vector(df: DataFrame) -> DataFrame:

@@ -193,3 +193,9 @@ def count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored counts against counts rebuilt from notes, per clinic, month and disease key."""
     rebuilt = cnt.build_case_counts(_notes(spark, data_dir), _encounters(spark, data_dir))
     return cnt.reconcile_counts(_stored(spark, data_dir), rebuilt)
+
+
+def correction_replay_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells whose count after replaying the change log differs from a recount, and how often a floor was hit."""
+    return cor.replay_audit(_stored(spark, data_dir), _notes(spark, data_dir), read_table(spark, data_dir, "diagnosis_changes"),
+                            _encounters(spark, data_dir))

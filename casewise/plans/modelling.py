@@ -8,17 +8,21 @@ the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from casewise.functions import disease_key, month_cos, month_sin
+from casewise.functions import disease_key, month_cos, month_sin, three_seasons, two_seasons
 from casewise.operators import forecast as fc
 from casewise.operators import model as mdl
 from casewise.operators import series as ser
 from casewise.operators import shares as sh
+from casewise.operators.corrections import notes_after
+from casewise.operators.counts import build_case_counts, uncountable_notes
+from casewise.operators.integrity import rescheduled
 from casewise.session import cut_lineage
-from casewise.sources.tables import read_table, write_versioned
+from casewise.sources.payloads import forecast_document
+from casewise.sources.tables import read_table, read_versioned, write_versioned
 
 KEYS = ["clinic_id"]
 SERIES_COLUMNS = ["year", "month", "month_num", "weather"]
@@ -119,9 +123,9 @@ def series_table(counts: DataFrame, keys: list[str]) -> DataFrame:
     return cut_lineage(ser.monthly_totals(counts, keys))
 
 
-def models_from(monthly: DataFrame, keys: list[str]) -> DataFrame:
+def models_from(monthly: DataFrame, keys: list[str], include_current: bool = True) -> DataFrame:
     """Ridge models fitted on all feature rows of every eligible series."""
-    feats = _eligible_features(ser.build_features(monthly, keys), keys)
+    feats = _eligible_features(ser.build_features(monthly, keys, include_current), keys)
     return mdl.fit_models(feats, keys)
 
 
@@ -169,14 +173,30 @@ def holdout_from(monthly: DataFrame, keys: list[str]) -> DataFrame:
     """Holdout metrics of every eligible series of a monthly series table."""
     feats = _eligible_features(ser.build_features(monthly, keys), keys)
     split = ser.chronological_split(feats, keys)
-    models = mdl.fit_models(split.where(F.col("part") == "train"), keys)
+    return score_holdout(split, mdl.fit_models(split.where(F.col("part") == "train"), keys), keys)
+
+
+def score_holdout(split: DataFrame, models: DataFrame, keys: list[str]) -> DataFrame:
+    """Metrics of every series' test rows under a model of its training rows."""
     test = split.where(F.col("part") == "test").select(*keys, "x", F.col("total_cases").cast("double").alias("y"))
     scored = test.join(models, keys).withColumn("prediction", mdl.linear_prediction(F.col("x")))
-    metrics = mdl.regression_metrics(scored, keys)
-    sizes = split.groupBy(*keys).agg(
-        F.sum(F.when(F.col("part") == "train", 1).otherwise(0)).cast("int").alias("n_train"),
-        F.sum(F.when(F.col("part") == "test", 1).otherwise(0)).cast("int").alias("n_test"))
-    return sizes.join(metrics, keys, "left").select(*keys, "n_train", "n_test", "r2", "mae", "rmse")
+    metrics = mdl.regression_metrics(scored, keys).withColumnRenamed("n", "n_test")
+    return models.select(*keys, F.col("n_rows").alias("n_train")).join(metrics, keys, "left").select(
+        *keys, "n_train", F.coalesce("n_test", F.lit(0)).alias("n_test"), "r2", "mae", "rmse")
+
+
+def evaluated_models(monthly: DataFrame, keys: list[str], include_current: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Holdout metrics, and models of the whole history, of every eligible series.
+
+    Training rows count towards two models, test rows towards one, so both
+    kinds are fitted in the same pass and stored once for all that follows.
+    """
+    feats = _eligible_features(ser.build_features(monthly, keys, include_current), keys)
+    split = ser.chronological_split(feats, keys)
+    scopes = F.when(F.col("part") == "train", F.array(F.lit("train"), F.lit("all"))).otherwise(F.array(F.lit("all")))
+    models = cut_lineage(mdl.fit_models(split.withColumn("scope", F.explode(scopes)), [*keys, "scope"]))
+    train, full = (models.where(F.col("scope") == scope).drop("scope") for scope in ("train", "all"))
+    return score_holdout(split, train, keys), full
 
 
 def holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -269,7 +289,7 @@ def align_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first future row's features in each clinic model's order (missing weather as 0.0)."""
     counts = _series_counts(spark, data_dir)
     step = next_step_features(spark, data_dir).withColumn(
-        "weather", F.concat(F.lit("weather_"), fc.three_seasons(F.col("month_num"))))
+        "weather", F.concat(F.lit("weather_"), three_seasons(F.col("month_num"))))
     names = F.concat(F.array(*[F.lit(n) for n in ser.BASE_FEATURES]), F.array(F.col("weather")))
     values = F.concat(F.array(*[F.col(n) for n in ser.BASE_FEATURES]), F.array(F.lit(1.0)))
     row_map = F.map_from_arrays(names, values)
@@ -287,21 +307,26 @@ def forecast_totals_for(counts: DataFrame, keys: list[str]) -> DataFrame:
     return forecast_to_year_end(series_table(counts, keys), keys)
 
 
-def forecast_to_year_end(monthly: DataFrame, keys: list[str], year_to: int | None = None,
-                         years_ahead: int | None = None) -> DataFrame:
+def forecast_to_year_end(monthly: DataFrame, keys: list[str], year_to: int | None = None, years_ahead: int | None = None,
+                         models: DataFrame | None = None, include_current: bool = True,
+                         seasons: fc.Seasons = three_seasons) -> DataFrame:
     """Recursive forecast from a monthly series table through December of each series' end year.
 
     The end year is ``year_to``, else the last observed year plus
     ``years_ahead``, else the last observed year.  An end year before a
-    series' last observed year is an error.
+    series' last observed year is an error.  ``models`` are those of
+    ``models_from`` with the same ``include_current``, if already fitted.
+    ``seasons`` labels the weather of future months.
     """
     if year_to is not None or years_ahead is not None:
         latest = monthly.groupBy(*keys).agg(F.max("year").alias("last_year"))
         refused = latest.where(fc.resolve_end_year(F.col("last_year"), year_to, years_ahead) < F.col("last_year")).first()
         if refused:
             raise ValueError(f"the forecast would end before the last observed year of {refused.asDict()}")
-    return fc.recursive_forecast(models_from(monthly, keys), monthly, keys,
-                                 lambda y, m: fc.grid_to_year_end(y, m, fc.resolve_end_year(y, year_to, years_ahead)))
+    models = models if models is not None else models_from(monthly, keys, include_current)
+    return fc.recursive_forecast(
+        models, monthly, keys,
+        lambda y, m: fc.grid_to_year_end(y, m, fc.resolve_end_year(y, year_to, years_ahead), seasons), include_current)
 
 
 def forecast_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -318,36 +343,150 @@ def recursive_forecast(spark: SparkSession, data_dir: str, n: int = 12) -> DataF
     return out.select(*KEYS, "step", "year", "month_num", "value", "predicted_cases")
 
 
-def _report_metrics(monthly: DataFrame) -> DataFrame:
-    metrics = holdout_from(monthly, KEYS)
+def _report_metrics(metrics: DataFrame) -> DataFrame:
     return metrics.select(*KEYS, F.bround(F.col("r2") * 100, 2).alias("r2_pct"),
                           F.bround("mae", 2).alias("mae"), F.bround("rmse", 2).alias("rmse"))
 
 
-def forecast_report(spark: SparkSession, data_dir: str, year_to: int | None = None,
-                    years_ahead: int | None = None) -> DataFrame:
-    """Flagship report: holdout metrics and a per-disease forecast to year end per clinic.
+def forecast_report(spark: SparkSession, data_dir: str, year_to: int | None = None, years_ahead: int | None = None,
+                    include_current: bool = True, seasons: fc.Seasons = three_seasons) -> DataFrame:
+    """Flagship report: holdout metrics and a per-disease forecast to year end per clinic."""
+    return forecast_report_for(_counts(spark, data_dir), year_to, years_ahead, include_current, seasons)
+
+
+def report_totals(monthly: DataFrame, year_to: int | None = None, years_ahead: int | None = None,
+                  include_current: bool = True, seasons: fc.Seasons = three_seasons) -> tuple[DataFrame, DataFrame]:
+    """Rounded holdout metrics, and the forecast total of every month, per clinic."""
+    metrics, models = evaluated_models(monthly, KEYS, include_current)
+    totals = forecast_to_year_end(monthly, KEYS, year_to, years_ahead, models, include_current, seasons)
+    return _report_metrics(metrics), totals.select(*KEYS, "step", "year", "month", "month_num", "predicted_cases")
+
+
+def forecast_report_for(counts: DataFrame, year_to: int | None = None, years_ahead: int | None = None,
+                        include_current: bool = True, seasons: fc.Seasons = three_seasons) -> DataFrame:
+    """Holdout metrics and a per-disease forecast to year end for every clinic of a count table.
 
     ``year_to`` or ``years_ahead`` moves the end of the forecast to a later
-    December (see ``forecast_to_year_end``).
+    December (see ``forecast_to_year_end``).  ``include_current=False`` fits
+    models whose rolling means leave out the month to be predicted, so the
+    metrics measure forecast skill.
 
     Each forecast month's whole total is split over that calendar month's
     disease weights, else the clinic's all-month weights; a month with
     neither keeps one row with a null disease, and a clinic with no future
     months keeps one row with its metrics only.
     """
-    counts = _counts(spark, data_dir)
-    monthly = series_table(counts, KEYS)
-    totals = forecast_to_year_end(monthly, KEYS, year_to, years_ahead).select(*KEYS, "step", "year", "month", "month_num",
-                                                        "predicted_cases")
+    metrics, totals = report_totals(series_table(counts, KEYS), year_to, years_ahead, include_current, seasons)
     weights = sh.weights_from_totals(cut_lineage(sh.month_disease_totals(counts, KEYS)), KEYS)
     split = sh.allocate_largest_remainder(totals, weights, group=KEYS + ["step"], on=KEYS + ["month_num"],
-                                       total="predicted_cases")
+                                          total="predicted_cases")
     months = totals.join(split, KEYS + ["step"], "left")
-    return _report_metrics(monthly).join(months, KEYS, "left").select(
+    return metrics.join(months, KEYS, "left").select(
         *KEYS, "r2_pct", "mae", "rmse", "step", "year", "month", "month_num", "predicted_cases", "disease", "cases")
 
 
+def forecast_report_by_disease(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flagship report with each month split by the diseases' own forecasts.
+
+    A disease's weight is its own series' forecast for that month, in
+    thousandths of a case; where all of a clinic's are zero, its recorded cases
+    of all months.  The whole cases of a month add up to the clinic's total.
+    """
+    counts = _counts(spark, data_dir)
+    metrics, totals = report_totals(series_table(counts, KEYS))
+    totals = cut_lineage(totals)
+    own = forecast_by_disease_series(spark, data_dir).select(*KEYS, "disease", "year", "month_num", F.col("value").alias("series_value"))
+    diseases = (counts.groupBy(*KEYS, disease_key("disease").alias("key"))
+                .agg(F.min("disease").alias("disease"), F.sum("cases").cast("long").alias("recorded")).drop("key"))
+    month = Window.partitionBy(*KEYS, "step")
+    weights = (totals.select(*KEYS, "step", "year", "month_num").join(diseases, KEYS)
+               .join(own, [*KEYS, "disease", "year", "month_num"], "left")
+               .withColumn("series_value", F.coalesce("series_value", F.lit(0.0)))
+               .withColumn("weight", F.round(F.col("series_value") * 1000).cast("long"))
+               .withColumn("weight", F.when(F.sum("weight").over(month) > 0, F.col("weight")).otherwise(F.col("recorded")))
+               .withColumn("weight_sum", F.sum("weight").over(month)).where(F.col("weight_sum") > 0)
+               .select(*KEYS, "step", "disease", "series_value", "weight", "weight_sum"))
+    weights = cut_lineage(weights)
+    split = sh.allocate_largest_remainder(totals.select(*KEYS, "step", "predicted_cases"), weights.drop("series_value"),
+                                          group=KEYS + ["step"], on=KEYS + ["step"], total="predicted_cases")
+    split = split.join(weights.select(*KEYS, "step", "disease", "series_value"), [*KEYS, "step", "disease"])
+    return metrics.join(totals.join(split, KEYS + ["step"], "left"), KEYS, "left").select(
+        *KEYS, "r2_pct", "mae", "rmse", "step", "year", "month", "month_num", "predicted_cases", "disease",
+        "series_value", "cases")
+
+
+def publish_forecasts(spark: SparkSession, data_dir: str, year_to: int | None = None,
+                      years_ahead: int | None = None) -> DataFrame:
+    """Every clinic's forecast up to the requested end year as one response document, or why it has none.
+
+    ``status`` is 'no_history' without any counts, 'too_short' with too few
+    months for a model, 'bad_horizon' when the end year lies before the last
+    observed one, else 'ok'.  Only 'ok' rows carry metrics and months.
+    """
+    counts = _counts(spark, data_dir)
+    monthly = series_table(counts, KEYS)
+    end_year = fc.resolve_end_year(F.col("last_year"), year_to, years_ahead)
+    status = (F.when(F.col("status") == "too_short", F.col("status"))
+              .when(F.col("end_year") < F.col("last_year"), F.lit("bad_horizon")).otherwise(F.lit("ok")))
+    known = (ser.series_eligibility(monthly, KEYS)
+             .join(monthly.groupBy(*KEYS).agg(F.max("year").alias("last_year")), KEYS)
+             .withColumn("end_year", end_year.cast("int")).select(*KEYS, "end_year", status.alias("status")))
+    known = cut_lineage(known)
+    ready = known.where(F.col("status") == "ok").select(*KEYS)
+    report = forecast_report_for(counts.join(ready, KEYS, "left_semi"), year_to, years_ahead)
+    listed = read_table(spark, data_dir, "clinics").select(*KEYS).union(known.select(*KEYS)).distinct()
+    return (listed.join(known, KEYS, "left").join(forecast_document(cut_lineage(report), KEYS), KEYS, "left")
+            .select(*KEYS, F.coalesce("status", F.lit("no_history")).alias("status"),
+                    F.when(F.col("status") == "ok", F.col("end_year")).alias("end_year"),
+                    "metrics.r2_accuracy", "metrics.mae", "metrics.rmse", "forecast"))
+
+
+def run_publish_forecasts(spark: SparkSession, data_dir: str, documents: str, refused: str,
+                          year_to: int | None = None, years_ahead: int | None = None) -> None:
+    """Write one JSON response per forecast clinic, and the other clinics with their status."""
+    found = cut_lineage(publish_forecasts(spark, data_dir, year_to, years_ahead))
+    (found.where(F.col("status") == "ok").select(*KEYS, F.struct("r2_accuracy", "mae", "rmse").alias("metrics"), "forecast")
+     .write.mode("errorifexists").json(documents))
+    write_versioned(found.where(F.col("status") != "ok").select(*KEYS, "status"), refused)
+
+
+def compare_forecast_setups(spark: SparkSession, data_dir: str, held_back: int = 12) -> DataFrame:
+    """Which model setup forecasts each clinic's last year best, judged on months it has not seen.
+
+    Setups are rolling means with the current total ('current') or without it
+    ('previous'), and two or three season labels for the forecast months.
+    Clinics with less than twice ``held_back`` months are left out.
+    """
+    monthly = ser.monthly_totals(_series_counts(spark, data_dir), KEYS)
+    sized = monthly.withColumn("m", F.count("*").over(Window.partitionBy(*KEYS))).where(F.col("m") >= 2 * held_back)
+    sized = cut_lineage(sized)
+    history = sized.where(F.col("step") <= F.col("m") - held_back).drop("m")
+    held = sized.where(F.col("step") > F.col("m") - held_back).groupBy(*KEYS).agg(
+        F.array_sort(F.collect_list(F.struct("step", "year", "month", "month_num", "total_cases"))).alias("held"))
+    series = cut_lineage(ser.history_tail(history, KEYS, fc.TAIL).join(held, KEYS))
+
+    def scored(include_current: bool) -> DataFrame:
+        rows = series.join(models_from(history, KEYS, include_current), KEYS)
+
+        def errors(seasons: fc.Seasons):
+            grid = F.transform("held", lambda h: F.struct(
+                h["step"].alias("step"), h["year"].alias("year"), h["month"].alias("month"),
+                h["month_num"].alias("month_num"), seasons(h["month_num"]).alias("weather")))
+            return F.zip_with(fc.recursive_fold(F.col("tail"), grid, include_current), "held",
+                              lambda f, h: F.abs(f["value"] - h["total_cases"]))
+        setups = F.array(*[F.struct(F.lit(name).alias("seasons"), errors(seasons).alias("errors"))
+                           for name, seasons in (("three", three_seasons), ("two", two_seasons))])
+        return rows.select(*KEYS, F.lit("current" if include_current else "previous").alias("rolling"),
+                           F.explode(setups).alias("s")).select(*KEYS, "rolling", "s.*")
+
+    def mean(of) -> Column:
+        return F.aggregate("errors", F.lit(0.0), lambda acc, e: acc + of(e)) / F.size("errors")
+    measured = scored(True).unionByName(scored(False)).select(
+        *KEYS, "rolling", "seasons", mean(lambda e: e).alias("mae"), F.sqrt(mean(lambda e: e * e)).alias("rmse"))
+    order = Window.partitionBy(*KEYS).orderBy(F.round("mae", 6), "rolling", "seasons")
+    return measured.withColumn("best", F.row_number().over(order) == 1)
+
+
 def too_short_clinics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clinics left out of the reports because their history is too short."""
     return series_eligibility(spark, data_dir).where(F.col("status") == "too_short")
@@ -361,8 +500,8 @@ def next_year_report(spark: SparkSession, data_dir: str, n: int = 12) -> DataFra
     """
     counts = _counts(spark, data_dir)
     monthly = series_table(counts, KEYS)
-    totals = fc.recursive_forecast(models_from(monthly, KEYS), monthly, KEYS,
-                                   lambda y, m: fc.grid_next_months(y, m, n)).select(
+    metrics, models = evaluated_models(monthly, KEYS)
+    totals = fc.recursive_forecast(models, monthly, KEYS, lambda y, m: fc.grid_next_months(y, m, n)).select(
         *KEYS, "step", "year", "month_num", "predicted_cases")
     weights = sh.weights_from_totals(cut_lineage(sh.month_disease_totals(counts, KEYS)), KEYS, uniform=True)
     split = sh.allocate_largest_remainder(totals, weights, group=KEYS + ["step"], on=KEYS + ["month_num"],
@@ -371,7 +510,7 @@ def next_year_report(spark: SparkSession, data_dir: str, n: int = 12) -> DataFra
     horizon = horizon.withColumn("horizon_rank", F.row_number().over(
         Window.partitionBy(*KEYS).orderBy(F.desc("horizon_cases"), F.asc("disease"))).cast("int"))
     months = totals.join(split, KEYS + ["step"], "left").join(horizon, KEYS + ["disease"], "left")
-    return _report_metrics(monthly).join(months, KEYS, "left").select(
+    return _report_metrics(metrics).join(months, KEYS, "left").select(
         *KEYS, "r2_pct", "mae", "rmse", "step", "year", "month_num", "predicted_cases", "disease", "cases",
         "horizon_cases", "horizon_rank")
 
@@ -388,7 +527,7 @@ def forecast_by_disease_series(spark: SparkSession, data_dir: str) -> DataFrame:
                                         "predicted_cases")
 
 
-def rolling_origin_backtest(spark: SparkSession, data_dir: str, origins: int = 6) -> DataFrame:
+def rolling_origin_backtest(spark: SparkSession, data_dir: str, origins: int = 6, include_current: bool = True) -> DataFrame:
     """True one-step skill: refit at each of the last six origins and predict the next month.
 
     Every (clinic, origin) pair is its own series of the history up to that
@@ -402,8 +541,7 @@ def rolling_origin_backtest(spark: SparkSession, data_dir: str, origins: int = 6
                   .where(F.col("step") <= F.col("origin")))
     keys = KEYS + ["origin"]
     history = per_origin.select(*keys, *SERIES_COLUMNS, "total_cases", "step")
-    feats = _eligible_features(ser.build_features(history, keys), keys)
-    models = mdl.fit_models(feats, keys)
+    models = models_from(history, keys, include_current)
     tails = ser.history_tail(history, keys, fc.TAIL)
     targets = m.select(*KEYS, F.col("step").alias("origin_next"), F.col("year").alias("t_year"),
                        F.col("month_num").alias("t_month_num"), F.col("weather").alias("t_weather"),
@@ -413,13 +551,38 @@ def rolling_origin_backtest(spark: SparkSession, data_dir: str, origins: int = 6
                   (targets["origin_next"] == models["origin"] + 1))
             .drop(targets["clinic_id"]))
     x = fc.step_vector(F.col("tail"), F.col("t_month_num"), F.col("t_weather"),
-                       fc.model_labels(F.col("feature_names")))
+                       fc.model_labels(F.col("feature_names")), include_current)
     value = F.greatest(mdl.linear_prediction(x), F.lit(0.0))
     return rows.select(*KEYS, F.col("origin").cast("int").alias("origin"), F.col("t_year").alias("year"),
                        F.col("t_month_num").alias("month_num"), "actual", value.alias("value")).withColumn(
         "abs_error", F.abs(F.col("value") - F.col("actual")))
 
 
+def refreshed_notes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Notes and encounters brought up to date from the diagnosis and the schedule log."""
+    notes = read_table(spark, data_dir, "doctor_notes")
+    encounters = read_table(spark, data_dir, "screening_data").select("id", "clinic_id", "schedule_time")
+    return (notes_after(notes, read_table(spark, data_dir, "diagnosis_changes")),
+            rescheduled(encounters, read_table(spark, data_dir, "schedule_changes")))
+
+
+def refresh_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nightly run: apply both change logs, recount all cases and forecast every clinic per disease."""
+    return forecast_report_for(cut_lineage(build_case_counts(*refreshed_notes(spark, data_dir))))
+
+
+def run_refresh_forecasts(spark: SparkSession, data_dir: str, counts: str, uncountable: str, too_short: str, report: str) -> None:
+    """Write the recounted table, the notes that could not be counted, the clinics left out and the report."""
+    notes, encounters = refreshed_notes(spark, data_dir)
+    write_versioned(build_case_counts(notes, encounters), counts)
+    created = read_table(spark, data_dir, "doctor_notes").select("id", "created_at")
+    write_versioned(uncountable_notes(notes.join(created, "id", "left"), encounters), uncountable)
+    recounted = read_versioned(spark, counts)
+    eligibility = ser.series_eligibility(ser.monthly_totals(recounted, KEYS), KEYS)
+    write_versioned(eligibility.where(F.col("status") == "too_short"), too_short)
+    write_versioned(forecast_report_for(recounted), report)
+
+
 def run_forecast_report(spark: SparkSession, data_dir: str, report: str, too_short: str) -> None:
     """Write the flagship report and the clinics left out as too short, each as a new version."""
     write_versioned(too_short_clinics(spark, data_dir), too_short)

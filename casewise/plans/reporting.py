@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from casewise.functions import disease_key, period_label, strip_whitespace, title_case, two_seasons
 from casewise.operators import shares as sh
 from casewise.operators.series import SERIES_ORDER
+from casewise.session import cut_lineage
 from casewise.sources import staged as stg
 from casewise.sources.tables import read_table, write_versioned
 
@@ -223,3 +224,29 @@ def outbreak_alerts(spark: SparkSession, data_dir: str, least_months: int = 9, d
             .where(F.col("month.cases") > F.col("threshold") + 0.000001)
             .select("clinic_id", "disease", year.alias("year"), (F.col("month.at") - 12 * year).cast("int").alias("month_num"),
                     F.col("month.cases").alias("cases"), "baseline_months", "baseline_mean", "threshold"))
+
+
+def import_count_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly counts from clinics' own CSV files of varying layout, and the clinics whose file has no year.
+
+    ``folder`` holds headed files under ``clinic_id=<id>/``.  A file's own
+    weather is kept; without it the season of the month is used.
+    """
+    return _imported(*stg.read_count_files(spark, folder))
+
+
+def _imported(staged: DataFrame, refused: DataFrame) -> DataFrame:
+    cell = ["clinic_id", "year", "month_num", "weather", "disease"]
+    counts = (stg.conform_staged_counts(staged).withColumn("clinic_id", F.col("clinic_code").cast("long"))
+              .groupBy(*cell).agg(F.sum("cases").cast("long").alias("cases")).withColumn("status", F.lit("ok")))
+    return counts.unionByName(refused.withColumn("status", F.lit("no_year")), True).select(
+        "clinic_id", "status", "year", "month_num", "weather", "disease", "cases")
+
+
+def run_import_count_files(spark: SparkSession, folder: str, counts: str, refused: str, dropped: str) -> None:
+    """Write the imported counts, the clinics whose file was refused, and the dropped lines with the reason."""
+    staged, no_year = stg.read_count_files(spark, folder)
+    found = cut_lineage(_imported(staged, no_year))
+    write_versioned(found.where(F.col("status") == "ok").drop("status"), counts)
+    write_versioned(found.where(F.col("status") != "ok").select("clinic_id", "status"), refused)
+    write_versioned(stg.rejected_staged_rows(staged), dropped)

@@ -53,16 +53,20 @@ def has_output(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def latest_per_key(spark: SparkSession, path: str, schema: StructType, keys: list[str]) -> DataFrame:
-    """The newest row per key across all batches written to ``path``.
+def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """All rows written to ``path`` with their ``batch_id``.
 
-    The schema is declared, so a sink whose batches had no rows reads as empty.
+    The schema is declared, so a table whose batches had no rows reads as empty.
     """
+    return spark.read.schema(StructType([*schema.fields, StructField("batch_id", LongType())])).parquet(path)
+
+
+def latest_per_key(spark: SparkSession, path: str, schema: StructType, keys: list[str]) -> DataFrame:
+    """The newest row per key across all batches written to ``path``."""
     if not has_output(spark, path):
         return spark.createDataFrame([], schema)
-    rows = spark.read.schema(StructType([*schema.fields, StructField("batch_id", LongType())])).parquet(path)
     newest = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
-    return (rows.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1)
+    return (read_batches(spark, path, schema).withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1)
             .select(*schema.fieldNames()))
 
 

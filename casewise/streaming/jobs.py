@@ -20,7 +20,8 @@ from casewise.session import work_dir
 from casewise.sources import payloads as pl
 from casewise.sources.schemas import DIAGNOSIS_CHANGES, DOCTOR_NOTES, FORECAST_PAYLOADS, SCHEDULE_CHANGES
 from casewise.sources.tables import read_table, table_path
-from casewise.streaming.common import latest_per_key, read_stream, run_available, write_batch
+from casewise.streaming.common import latest_per_key, read_batches, read_stream, run_available, write_batch
+
 
 def _timed_encounters(encounters: DataFrame) -> DataFrame:
     return encounter_times(encounters).where(F.col("schedule_time").isNotNull())
@@ -114,31 +115,33 @@ def stream_reschedules(spark: SparkSession, data_dir: str, changes_path: str | N
 
 
 def start_corrected_counts(changes: DataFrame, counts: DataFrame, encounters: DataFrame,
-                           log: str, sink: str, checkpoint: str) -> None:
-    """Run the correction stream.
+                           root: str, slice_rows: int = 1 << 16) -> None:
+    """Run the correction stream; its state and results lie under ``root``.
 
     Floors make the result depend on seq order, and rows may arrive out of
-    order, so each batch first lands in a change log, then every cell the
-    batch touches is recomputed from the log in seq order and its absolute
-    count is emitted.  A cell lies in one encounter year, so the log is
-    partitioned by the encounter's year and a batch reads only the years it
-    touched.
+    order.  State is therefore one summary per cell and slice of ``slice_rows``
+    consecutive seq values.  A batch adds its events to the log, summarises
+    the slices it touched anew from the log, and combines all summaries of
+    the touched cells into absolute counts.  It reads only those slices of the
+    log, so its cost does not grow with the log.
     """
     spark = counts.sparkSession
-    timed = _timed_encounters(encounters).select("screening_id", F.year("schedule_time").alias("log_year"))
+    log, state, sink = f"{root}/log", f"{root}/state", f"{root}/sink"
+    schema = cor.change_events(spark.createDataFrame([], DIAGNOSIS_CHANGES), encounters).schema.add("slice", "long")
+    summary = cor.slice_summaries(spark.createDataFrame([], schema)).schema
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        located = cor.distinct_changes(batch).join(timed, "screening_id", "inner")
-        write_batch(located, batch_id, log, partition_by=["log_year"])
-        touched = cor.change_events(batch, encounters).select(*CELL).distinct()
-        years = touched.select(F.col("year").alias("log_year")).distinct()
-        stored = located.schema.add("batch_id", "long")
-        so_far = (spark.read.schema(stored).parquet(log).join(years, ["log_year"], "left_semi")
-                  .where(F.col("batch_id") <= batch_id).drop("batch_id", "log_year"))
-        events = cor.change_events(so_far, encounters).join(touched, CELL, "left_semi")
-        write_batch(cor.cell_corrections(counts, events), batch_id, sink)
+        write_batch(cor.change_events(batch, encounters).withColumn("slice", cor.seq_slice(slice_rows)), batch_id, log,
+                    partition_by=["slice"])
+        so_far = read_batches(spark, log, schema)
+        touched = so_far.where(F.col("batch_id") == batch_id).select(*CELL, "slice").distinct()
+        events = so_far.join(touched, [*CELL, "slice"], "left_semi").dropDuplicates([*CELL, "seq"]).drop("batch_id")
+        write_batch(cor.slice_summaries(events, slice_rows), batch_id, state, partition_by=["year"])
+        cells = read_batches(spark, state, summary).where(F.col("batch_id") == batch_id).select(*CELL).distinct()
+        slices = latest_per_key(spark, state, summary, [*CELL, "slice"]).join(cells, CELL, "left_semi")
+        write_batch(cor.cell_corrections(counts, slices), batch_id, sink)
 
-    run_available(changes.writeStream.foreachBatch(apply), checkpoint)
+    run_available(changes.writeStream.foreachBatch(apply), f"{root}/checkpoint")
 
 
 def stream_corrected_counts(spark: SparkSession, data_dir: str, changes_path: str | None = None,
@@ -148,7 +151,7 @@ def stream_corrected_counts(spark: SparkSession, data_dir: str, changes_path: st
     counts = read_table(spark, data_dir, "disease_counts")
     encounters = read_table(spark, data_dir, "screening_data")
     changes = read_stream(spark, changes_path or table_path(data_dir, "diagnosis_changes"), DIAGNOSIS_CHANGES)
-    start_corrected_counts(changes, counts, encounters, f"{root}/log", f"{root}/sink", f"{root}/checkpoint")
+    start_corrected_counts(changes, counts, encounters, root)
     schema = spark.createDataFrame(
         [], "clinic_id long, year int, month_num int, key string, target_id long, disease string, cases long").schema
     corrected = latest_per_key(spark, f"{root}/sink", schema, CELL)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from collections import Counter
 
 import duckdb
 
@@ -53,6 +54,5 @@ def assert_same(spark_df, cols, expected_rows, digits=6):
     got = normalized(spark_df.collect(), digits)
     want = normalized(expected_rows, digits)
     assert len(got) == len(want), (len(got), len(want))
-    missing = [r for r in want if r not in set(got)]
-    extra = [r for r in got if r not in set(want)]
-    assert not missing and not extra, {"missing": missing[:5], "extra": extra[:5]}
+    missing, extra = Counter(want) - Counter(got), Counter(got) - Counter(want)
+    assert not missing and not extra, {"missing": list(missing)[:5], "extra": list(extra)[:5]}

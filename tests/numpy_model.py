@@ -29,14 +29,16 @@ def three_seasons(m: int) -> str:
     return "Hot" if 3 <= m <= 5 else ("Rainy" if 6 <= m <= 11 else "Cold")
 
 
-def base_features(values: list[float], month_num: int, current: float | None) -> list[float | None]:
-    """Features of a row whose earlier totals are ``values``; ``current`` joins the rolling means."""
+def base_features(values: list[float], month_num: int, current: float | None, previous: bool = False) -> list[float | None]:
+    """Features of a row whose earlier totals are ``values``; ``current`` joins the rolling means unless ``previous``."""
     ang = 2 * math.pi * (month_num - 1) / 12
     out = [math.sin(ang), math.cos(ang)]
     for lag in (1, 2, 3, 6):
         out.append(values[-lag] if len(values) >= lag else None)
     for k in (3, 6, 12):
-        if current is None:
+        if previous:
+            window = values[-k:]
+        elif current is None:
             window = values[-(k - 1):]
         else:
             window = (values + [current])[-k:]
@@ -44,14 +46,14 @@ def base_features(values: list[float], month_num: int, current: float | None) ->
     return out
 
 
-def feature_matrix(s: pd.DataFrame):
+def feature_matrix(s: pd.DataFrame, previous: bool = False):
     labels = sorted(set(s["weather"]), key=lambda x: x.encode("utf-8"))
     totals = [float(v) for v in s["total_cases"]]
     rows, ys = [], []
     for i in range(len(s)):
         if i < 6:
             continue
-        f = base_features(totals[:i], int(s["month_num"].iloc[i]), totals[i])
+        f = base_features(totals[:i], int(s["month_num"].iloc[i]), totals[i], previous)
         f += [1.0 if s["weather"].iloc[i] == lab else 0.0 for lab in labels]
         rows.append(f)
         ys.append(totals[i])
@@ -87,12 +89,13 @@ def holdout(X, y):
     return n_train, n - n_train, r2, float(np.abs(yt - p).mean()), math.sqrt(float(((yt - p) ** 2).mean()))
 
 
-def recursive(model: dict, labels: list[str], totals: list[float], grid: list[tuple[int, int]]):
+def recursive(model: dict, labels: list[str], totals: list[float], grid: list[tuple[int, int]], previous: bool = False,
+              season=three_seasons):
     values = list(totals)
     out = []
     for year, month_num in grid:
-        f = base_features(values, month_num, None)
-        w = three_seasons(month_num)
+        f = base_features(values, month_num, None, previous)
+        w = season(month_num)
         f += [1.0 if w == lab else 0.0 for lab in labels]
         x = np.array([np.nan if v is None else v for v in f], dtype=float)[None, :]
         value = max(0.0, float(predict(model, x)[0]))

@@ -240,3 +240,70 @@ def test_training_statistics_and_scores_match_numpy(spark, sf001, counts):
         sse = float(((y - p) ** 2).sum())
         sst = float(((y - y.mean()) ** 2).sum())
         assert close(metrics[clinic]["r2"], 1 - sse / sst) and metrics[clinic]["n"] == len(y)
+
+
+def test_setups_match_numpy(spark, sf001, counts):
+    got = {(r["clinic_id"], r["rolling"], r["seasons"]): r for r in modelling.compare_forecast_setups(spark, sf001).collect()}
+    seasons = {"three": ref.three_seasons, "two": lambda m: "Rainy" if 6 <= m <= 11 else "Sunny"}
+    want = 0
+    for clinic, s, _, _, _ in per_clinic(counts):
+        if len(s) < 24:
+            continue
+        past, held = s.iloc[:-12].reset_index(drop=True), s.iloc[-12:]
+        errors = {}
+        for rolling in ("current", "previous"):
+            labels, X, y = ref.feature_matrix(past, rolling == "previous")
+            for name, season in seasons.items():
+                values = ref.recursive(ref.fit(X, y), labels, [float(v) for v in past["total_cases"]],
+                                       list(zip(held["year"], held["month_num"])), rolling == "previous", season)
+                errors[rolling, name] = np.array([v[2] for v in values]) - held["total_cases"].to_numpy()
+        best = min(errors, key=lambda k: (round(np.abs(errors[k]).mean(), 6), k))
+        for setup, e in errors.items():
+            r = got[(clinic, *setup)]
+            assert close(r["mae"], np.abs(e).mean()) and close(r["rmse"], math.sqrt((e * e).mean()))
+            assert r["best"] == (setup == best)
+            want += 1
+    assert want and len(got) == want
+
+
+def test_report_by_disease_follows_the_diseases_own_forecasts(spark, sf001, counts):
+    usual = {(r["clinic_id"], r["step"]): r for r in modelling.forecast_report(spark, sf001).collect()}
+    own = {(r["clinic_id"], r["disease"], r["year"], r["month_num"]): r["value"]
+           for r in modelling.forecast_by_disease_series(spark, sf001).collect()}
+    recorded = {}
+    for (clinic, _), c in counts.assign(key=counts["disease"].str.lower().str.rstrip(" ")).groupby(["clinic_id", "key"]):
+        recorded.setdefault(clinic, {})[min(c["disease"], key=lambda d: d.encode())] = int(c["cases"].sum())
+    got = {}
+    for r in modelling.forecast_report_by_disease(spark, sf001).collect():
+        got.setdefault((r["clinic_id"], r["step"]), []).append(r)
+    assert set(got) == set(usual)
+    for (clinic, step), rows in got.items():
+        month = usual[clinic, step]
+        for column in ("r2_pct", "mae", "rmse", "year", "month", "month_num", "predicted_cases"):
+            assert all(r[column] == month[column] for r in rows)
+        if step is None:
+            continue
+        values = {d: own.get((clinic, d, month["year"], month["month_num"]), 0.0) for d in recorded[clinic]}
+        weights = {d: int(v * 1000 + 0.5) for d, v in values.items()}
+        if not sum(weights.values()):
+            weights = recorded[clinic]
+        assert {r["disease"]: r["cases"] for r in rows} == ref.allocate(month["predicted_cases"], weights)
+        assert all(close(r["series_value"], values[r["disease"]]) for r in rows)
+
+
+def test_published_documents_carry_the_report(spark, sf001, counts):
+    published = {r["clinic_id"]: r for r in modelling.publish_forecasts(spark, sf001, year_to=2026).collect()}
+    months = {}
+    for r in modelling.forecast_report(spark, sf001, year_to=2026).collect():
+        months.setdefault(r["clinic_id"], {}).setdefault(r["step"], []).append(r)
+    assert set(published) >= set(counts["clinic_id"])
+    assert {c for c, r in published.items() if r["status"] == "ok"} == set(months)
+    for clinic, steps in months.items():
+        forecast = published[clinic]["forecast"]
+        assert len(forecast) == len(steps)
+        for element, (_, rows) in zip(forecast, sorted(steps.items())):
+            assert (element["year"], element["monthnum"], element["predicted_cases"]) == (rows[0]["year"], rows[0]["month_num"], rows[0]["predicted_cases"])
+            listed = sorted(((r["disease"], r["cases"]) for r in rows if r["disease"] is not None), key=lambda d: (-d[1], d[0].encode()))
+            assert [tuple(d) for d in element["diseases"]] == listed
+    early = modelling.publish_forecasts(spark, sf001, year_to=2017)
+    assert {r["status"] for r in early.collect()} <= {"no_history", "too_short", "bad_horizon"}

@@ -134,14 +134,16 @@ def test_corrections_floor_per_step_and_month(spark):
 @given(start=st.integers(0, 3), deltas=st.lists(st.sampled_from([-1, 1]), min_size=1, max_size=30),
        chunk=st.integers(1, 7))
 def test_floored_scan_equals_sequential_replay(spark, start, deltas, chunk):
-    x = start
+    x, floored = start, 0
     for d in deltas:
+        floored += x + d < 0
         x = max(0, x + d)
     cell = (1, 2024, 1, "k")
-    events = spark.createDataFrame([(*cell, i * 3 + 1, d) for i, d in enumerate(deltas)],
-                                   "clinic_id long, year int, month_num int, key string, seq long, delta int")
+    events = spark.createDataFrame([(*cell, i * 3 + 1, d, "K") for i, d in enumerate(deltas)],
+                                   "clinic_id long, year int, month_num int, key string, seq long, delta int, disease string")
     starts = spark.createDataFrame([(*cell, start)], "clinic_id long, year int, month_num int, key string, x0 long")
-    assert cor.floored_totals(events, starts, chunk).collect()[0]["cases"] == x
+    got = cor.floored_totals(cor.slice_summaries(events, chunk), starts).first()
+    assert (got["cases"], got["floored"]) == (x, floored)
 
 
 def test_reschedule_from_null_is_ignored(spark):
