@@ -134,3 +134,21 @@ def test_published_counts_are_the_job_result(spark, data_root, tmp_path, run, jo
     run(spark, sf, str(tmp_path / "counts"))
     want = job(spark, sf)
     assert normalized(read_versioned(spark, str(tmp_path / "counts")).select(want.columns).collect()) == normalized(want.collect())
+
+
+def test_nightly_run_accounts_for_every_note(spark, data_root, tmp_path):
+    sf = str(data_root / "sf0.001")
+    counts, uncountable, too_short, report = (str(tmp_path / n) for n in ("counts", "uncountable", "too_short", "report"))
+    modelling.run_refresh_forecasts(spark, sf, counts, uncountable, too_short, report)
+    notes, _ = modelling.refreshed_notes(spark, sf)
+    counted = read_versioned(spark, counts).agg({"cases": "sum"}).first()[0]
+    assert counted + read_versioned(spark, uncountable).count() == notes.count()
+    assert normalized(read_versioned(spark, report).collect()) == normalized(modelling.refresh_forecasts(spark, sf).collect())
+
+
+def test_published_documents_are_one_json_object_each(spark, data_root, tmp_path):
+    sf = str(data_root / "sf0.001")
+    modelling.run_publish_forecasts(spark, sf, str(tmp_path / "documents"), str(tmp_path / "refused"), year_to=2026)
+    documents = [json.loads(r["value"]) for r in spark.read.text(str(tmp_path / "documents")).collect()]
+    assert documents and all(d["metrics"] and d["forecast"] for d in documents)
+    assert not {d["clinic_id"] for d in documents} & {r["clinic_id"] for r in read_versioned(spark, str(tmp_path / "refused")).collect()}
