@@ -152,3 +152,19 @@ def test_published_documents_are_one_json_object_each(spark, data_root, tmp_path
     documents = [json.loads(r["value"]) for r in spark.read.text(str(tmp_path / "documents")).collect()]
     assert documents and all(d["metrics"] and d["forecast"] for d in documents)
     assert not {d["clinic_id"] for d in documents} & {r["clinic_id"] for r in read_versioned(spark, str(tmp_path / "refused")).collect()}
+
+
+def test_import_reads_each_file_by_its_own_header(spark, tmp_path):
+    # Made-up exports: own weather and a line break in a name; a date column; no year at all.
+    files = {1: 'Year, month_num ,weather,disease,cases\n2020,3,RAINY,"a ""b"",\nc",2\n2020,3,rainy,"a ""b"",\nc",3\nx,3,Hot,d,1\n',
+             2: "diagnosis,date,MonthNum\nflu,2021-12-01,12\n", 3: "month,disease,cases\nMarch,flu,3\n"}
+    for clinic, text in files.items():
+        folder = tmp_path / "files" / f"clinic_id={clinic}"
+        folder.mkdir(parents=True)
+        (folder / "export.csv").write_text(text)
+    counts, refused, dropped = (str(tmp_path / n) for n in ("counts", "refused", "dropped"))
+    reporting.run_import_count_files(spark, str(tmp_path / "files"), counts, refused, dropped)
+    assert {tuple(r) for r in read_versioned(spark, counts).collect()} == {
+        (1, 2020, 3, "Rainy", 'a "b",\nc', 5), (2, 2021, 12, "Cold", "flu", 1)}
+    assert [tuple(r) for r in read_versioned(spark, refused).collect()] == [(3, "no_year")]
+    assert [(r["year"], r["reason"]) for r in read_versioned(spark, dropped).collect()] == [("x", "unusable_year")]
