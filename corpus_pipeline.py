@@ -30,9 +30,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies; rows without an id stay."""
-    copies = near_duplicates(docs, words=3, distance=3).where("doc_id <> component_id").select("doc_id")
-    return docs.select(*COLUMNS).join(copies, "doc_id", "left_anti")
+    """Keep one row of each group of near copies: the one with the smallest id, rows without an id last.
+
+    Of several texts under that id the one with the smallest digest stays, and
+    of identical rows exactly one.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64(*COLUMNS).alias("digest"))
+    docs = docs.select(*COLUMNS, row.alias("row"))
+    first = near_duplicates(docs, words=3, distance=3, id_col="row").select(F.col("component_id").alias("row")).distinct()
+    return docs.dropDuplicates(["row"]).join(first, "row", "left_semi").select(*COLUMNS)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Language prediction on held-out texts, and vector searches against all pairs."""
 
+from collections import Counter
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -79,3 +81,15 @@ def test_pipeline_stages(spark, data_root):
     none = documents(spark, []).select("doc_id", "text", "lang", F.lit("").alias("source"), F.lit(1).cast("long").alias("n_chars"))
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, none, "").isEmpty()
+
+
+def test_one_row_of_each_group_of_near_copies_keeps_its_words(spark):
+    """Made-up rows: one delivered twice, copies without an id, and ids used for two texts."""
+    text = lambda name: " ".join(f"{name}{i}" for i in range(80))
+    rows = [(1, text("a")), (1, text("a")), (None, text("b")), (None, text("b")), (2, text("c")), (3, text("c")), (3, text("d")),
+            (None, text("c")), (4, text("e")), (4, text("f"))]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    for name, stage in corpus_pipeline.STAGES[1:3]:
+        docs = stored(stage(spark, docs, ""), name)
+    want = [(1, "a"), (None, "b"), (2, "c"), (3, "d"), (4, "e"), (4, "f")]
+    assert Counter((r["doc_id"], r["text"]) for r in docs.collect()) == Counter((i, text(name)) for i, name in want)
