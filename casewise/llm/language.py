@@ -20,6 +20,7 @@ from casewise.llm.arrays import flat_bytes, parts
 
 PART = 1 << 20
 SLOTS = 1 << 18
+DRAWS = 1 << 40
 HASHES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dtype=np.uint64)
 LETTERS = np.array([b if b >= 128 or chr(b).isalpha() else 32 for b in range(256)], dtype=np.uint8)
 UNKNOWN = "und"
@@ -88,18 +89,22 @@ def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit_languages(labelled: DataFrame, texts_per_language: int = 2000, grams_per_language: int = 5000) -> LanguageFilter:
     """Learn the filter from ``text`` and ``lang`` of a sample of labelled rows.
 
-    About ``texts_per_language`` rows of each language are used, chosen by a
-    hash of the text, so more data does not make the fit slower.  A language
+    About ``texts_per_language`` different texts of each language are used,
+    chosen by a hash of the text, and each counts once, so neither more data
+    nor more copies make the fit slower.  A language
     keeps the most frequent n-grams among those that it uses at least half as
     often as any other language does.  Rows with a null in either column
     teach nothing; without any labelled row no language is known.
     """
     labelled = labelled.where("lang is not null and text is not null").select("lang", "text")
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    if not sizes:
+    digest = F.xxhash64("text")
+    counted = (labelled.groupBy("lang", digest.alias("digest")).agg(F.count("*").alias("n"))
+               .groupBy("lang").agg(F.sum("n").alias("n"), F.count("*").alias("texts")).collect())
+    if not counted:
         return LanguageFilter.build({})
-    rate = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, texts_per_language / n))))
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.element_at(rate, F.col("lang")) * 1_000_000)
+    sizes = {r["lang"]: r["n"] for r in counted}
+    rate = F.create_map(*(F.lit(x) for r in counted for x in (r["lang"], min(1.0, texts_per_language / r["texts"]))))
+    chosen = labelled.where(F.pmod(digest, F.lit(DRAWS)) < F.element_at(rate, F.col("lang")) * DRAWS).distinct()
     grams = (chosen.select(F.col("lang"), F.lower("text").alias("text"))
              .mapInArrow(count_ngrams, "lang string, gram long, n long").where(f"gram <> {0x20202020}")
              .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())

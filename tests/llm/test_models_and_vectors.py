@@ -30,6 +30,14 @@ def test_texts_without_letters_have_no_language(spark):
     assert rows.select(predict_language(F.col("text"), fit_languages(rows.limit(0))).alias("p")).where("p.lang <> 'und'").isEmpty()
 
 
+def test_languages_of_few_texts_with_many_copies(spark):
+    """Made-up words: every language teaches its texts once, however often they are repeated."""
+    rows = [(f"{name * 3} {name * 2}", name) for name in ("ab", "cd", "ef", "gh", "ij", "kl", "mn", "op")]
+    table = spark.createDataFrame(rows, "text string, lang string")
+    model = fit_languages(table.crossJoin(spark.range(500)).select("text", "lang"), texts_per_language=5)
+    assert table.select("lang", predict_language(F.col("text"), model).alias("p")).where("lang <> p.lang").isEmpty()
+
+
 def vectors(spark):
     """Made-up vectors with copies, ties, zeros, nulls, short ones and an id twice."""
     draw = np.random.default_rng(3)
