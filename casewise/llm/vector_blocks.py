@@ -39,8 +39,11 @@ def columns(batches: list[pa.RecordBatch], width: int) -> dict[str, np.ndarray]:
 
 
 def best_per_query(query: np.ndarray, ids: np.ndarray, score: np.ndarray, k: int) -> np.ndarray:
-    """Indices of each query's k best pairs, equal scores by smaller id."""
-    order = np.lexsort((ids, -score, query))
+    """Indices of each query's best pairs with k different ids, equal scores by smaller id."""
+    order = np.lexsort((-score, ids, query))
+    again = (query[order][1:] == query[order][:-1]) & (ids[order][1:] == ids[order][:-1])
+    order = order[np.append(True, ~again)] if len(order) else order
+    order = order[np.lexsort((ids[order], -score[order], query[order]))]
     query = query[order]
     first = np.maximum.accumulate(np.where(np.append(True, query[1:] != query[:-1]), np.arange(len(query)), 0)) if len(query) else query
     return order[np.arange(len(query)) - first < k]

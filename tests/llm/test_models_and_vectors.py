@@ -59,6 +59,14 @@ def test_largest_products(spark):
     assert largest_products(table.limit(0), table).isEmpty() and largest_products(table, table.limit(0)).isEmpty()
 
 
+def test_largest_products_of_repeated_ids(spark):
+    """Made-up vectors: the ids with the largest products occur many times, unchanged or with others."""
+    rows = [(0, [1] * 40)] + [(1, [9] * 40)] * 8 + [(2, [8 - i] * 40) for i in range(8)] + [(i, [-i] * 40) for i in range(3, 30)]
+    table = spark.createDataFrame(rows, "id long, vector array<long>")
+    got = [tuple(r)[1:] for r in largest_products(table, table.where("id = 0"), 5).orderBy("rank").collect()]
+    assert got == [(1, 1, 360), (2, 2, 320), (3, 3, -120), (4, 4, -160), (5, 5, -200)]
+
+
 def test_neighbours_along_curves(spark):
     rows, table = vectors(spark)
     got = {(r["query_id"], r["vec_id"]): r["score"] for r in nearest_by_curves(table, F.col("id") % 10 == 0, share=0.3).collect()}
