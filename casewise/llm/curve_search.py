@@ -22,6 +22,8 @@ from casewise.llm.vector_blocks import Search, best_per_query, matrix, ranked, s
 
 BLOCK_ROWS = 8192
 BITS = 6
+#: The place in a grid cell is the place on a curve through that cell, and so on, down to the precision of single floats.
+KEYS = [f"key{level}" for level in range(4)]
 
 
 def curve_keys(width: int, curves: int, axes: int):
@@ -36,9 +38,11 @@ def curve_keys(width: int, curves: int, axes: int):
             unit = values / np.abs(values).max(axis=1, keepdims=True)
             unit /= np.linalg.norm(unit, axis=1, keepdims=True)
             for curve, (turn, shift) in enumerate(zip(turns, shifts)):
-                cells = (unit @ turn * np.sqrt(width) + 4 + shift) / 9 * (1 << BITS)
-                keys = hilbert_keys(np.clip(cells, 0, (1 << BITS) - 1).astype(np.int64), BITS)
-                yield pa.record_batch({"curve": pa.array(np.full(len(keys), curve, np.int32)), "key": pa.array(keys),
+                cells, keys = (unit @ turn * np.sqrt(width) + 4 + shift) / 9 * (1 << BITS), {}
+                for key in KEYS:
+                    keys[key] = pa.array(hilbert_keys(np.clip(cells, 0, (1 << BITS) - 1).astype(np.int64), BITS))
+                    cells = (cells - np.floor(cells)) * (1 << BITS)
+                yield pa.record_batch({"curve": pa.array(np.full(len(cells), curve, np.int32)), **keys,
                                        "id": batch["id"], "vector": batch["vector"]})
     return work
 
@@ -90,8 +94,8 @@ def nearest_by_curves(vectors: DataFrame, is_query: F.Column, k: int = 5, curves
     n, width = size["n"], size["width"] or 1
     reach = max(10 * k, int(n * share / 2))
     kind = rows.schema["vector"].dataType.simpleString()
-    placed = stored(rows.mapInArrow(curve_keys(width, curves, min(axes, width)), f"curve int, key long, id long, vector {kind}")
-                    .repartitionByRange("curve", "key", "id").sortWithinPartitions("curve", "key", "id")
+    placed = stored(rows.mapInArrow(curve_keys(width, curves, min(axes, width)), f"curve int, {' long, '.join(KEYS)} long, id long, vector {kind}")
+                    .repartitionByRange("curve", *KEYS, "id").sortWithinPartitions("curve", *KEYS, "id").drop(*KEYS)
                     .withColumn("row", F.monotonically_increasing_id()), "curves")
     part = F.shiftright("row", 33)
     sizes = placed.groupBy(part.alias("part")).agg(F.count("*").alias("n"))

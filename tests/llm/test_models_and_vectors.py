@@ -3,6 +3,7 @@
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -81,6 +82,20 @@ def test_neighbours_along_curves(spark):
     assert nearest_by_curves(table.limit(0), F.lit(True)).isEmpty()
 
 
+@pytest.mark.parametrize("spread", [0.01, 0.0001])
+def test_neighbours_within_a_tight_cluster(spark, spread):
+    """Made-up vectors, a third of them near copies of one."""
+    draw = np.random.default_rng(4)
+    values = draw.normal(size=(3000, 32))
+    values[::3] = values[0] + spread * values[::3]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(values)], "id long, vector array<double>")
+    got = {(r["query_id"], r["vec_id"]) for r in nearest_by_curves(table, F.col("id") % 60 == 0).collect()}
+    unit = values / np.linalg.norm(values, axis=1, keepdims=True)
+    apart = lambda q: np.where(np.arange(3000) == q, 9, np.square(unit - unit[q]).sum(axis=1))
+    best = {(q, int(i)) for q in range(0, 3000, 60) for i in np.argsort(apart(q))[:5]}
+    assert len(got & best) >= 0.9 * len(best)
+
+
 def test_hilbert_neighbours_touch():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3), -1).reshape(-1, 3)
     path = cells[np.argsort(hilbert_keys(cells, 3))]
