@@ -83,10 +83,11 @@ def nearest_by_curves(vectors: DataFrame, is_query: F.Column, k: int = 5, curves
     Equal cosines go to the smaller id.  Rows with a null id, or a vector
     that is null, empty, zero or has a null or non-finite component, take no
     part; a shorter vector counts as followed by zeros; rows that repeat an id
-    count once.
+    count once, with the smallest of their vectors.
     """
     good = F.col("id").isNotNull() & usable(F.col("vector"))
     rows = vectors.where(good).where(F.exists("vector", lambda x: x != 0)).select("id", "vector", is_query.alias("is_query"))
+    rows = rows.groupBy("id").agg(F.min("vector").alias("vector"), F.max("is_query").alias("is_query"))
     same = Window.partitionBy("vector").orderBy("id")
     first = rows.select("id", "vector", F.row_number().over(same).alias("nth")).where(F.col("nth") <= k + 1).select("id", "vector")
     rows = stored(first.union(rows.where("is_query").select("id", "vector")).dropDuplicates(["id"]), "vectors")

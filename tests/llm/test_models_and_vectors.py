@@ -96,6 +96,14 @@ def test_neighbours_within_a_tight_cluster(spark, spread):
     assert len(got & best) >= 0.9 * len(best)
 
 
+def test_neighbours_among_copies_that_occur_twice(spark):
+    """Made-up vectors, ten of them equal, and every row twice."""
+    values = np.random.default_rng(6).normal(size=(60, 8)).tolist()
+    rows = [(i, values[max(i, 9)]) for i in range(60)] * 2
+    got = nearest_by_curves(spark.createDataFrame(rows, "id long, vector array<double>"), F.col("id") == 9).orderBy("rank").collect()
+    assert [(r["vec_id"], round(r["score"], 9)) for r in got] == [(i, 1) for i in range(5)]
+
+
 def test_hilbert_neighbours_touch():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3), -1).reshape(-1, 3)
     path = cells[np.argsort(hilbert_keys(cells, 3))]
