@@ -2,8 +2,8 @@
 
 A block of reference text is indexed by the places where each string of W
 words begins.  Every text is then read from left to right as a sequence of
-factors copied from the block: the longest copy at the current word is taken
-whole.  Only factors of W words or more matter here.  A repeated passage may
+factors copied from the block: one copy at the current word is followed as far
+as it goes.  Only factors of W words or more matter here.  A repeated passage may
 also cross the end of a factor, when its other copy lies elsewhere, so reading
 goes on W-1 words before that end.
 """
