@@ -11,6 +11,7 @@ from casewise.operators import shares as sh
 from casewise.operators.series import SERIES_ORDER
 from casewise.session import cut_lineage
 from casewise.sources import staged as stg
+from casewise.sources.sheets import read_month_sheets
 from casewise.sources.tables import read_table, write_versioned
 
 KEYS = ["clinic_id"]
@@ -250,3 +251,18 @@ def run_import_count_files(spark: SparkSession, folder: str, counts: str, refuse
     write_versioned(found.where(F.col("status") == "ok").drop("status"), counts)
     write_versioned(found.where(F.col("status") != "ok").select("clinic_id", "status"), refused)
     write_versioned(stg.rejected_staged_rows(staged), dropped)
+
+
+def import_month_sheets(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly counts from sheets kept by hand, one line per disease and one column per month.
+
+    ``folder`` holds the headed CSV sheets under ``clinic_id=<id>/``.
+    """
+    return read_month_sheets(spark, folder)[0]
+
+
+def run_import_month_sheets(spark: SparkSession, folder: str, counts: str, unreadable: str) -> None:
+    """Write the counts of the sheets, and the cells that hold no whole number with their sheet, line and column."""
+    found, rest = read_month_sheets(spark, folder)
+    write_versioned(found, counts)
+    write_versioned(rest, unreadable)

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 
 from casewise.operators import series as ser
 from casewise.plans import modelling
-from casewise.plans.reporting import select_year
+from casewise.plans.reporting import import_count_files, run_import_month_sheets, select_year
 from casewise.sources.payloads import forecast_documents, write_forecast_json
 from casewise.sources.staged import read_counts_csv
-from casewise.sources.tables import read_counts
+from casewise.sources.tables import read_counts, read_versioned
 
 
 def test_read_counts_csv_resolves_aliases(spark, tmp_path):
@@ -61,3 +61,32 @@ def test_select_year_and_rolling_without_current(spark, sf001):
                               "total_cases long, step int")
     rolled = ser.add_rolling_means(m, ["clinic_id"], include_current=False).orderBy("month_num").collect()
     assert [r["roll3"] for r in rolled] == [None, 3.0, 4.5, 6.0]
+
+
+def sheet(tmp_path, clinic: int, text: str) -> str:
+    folder = tmp_path / "files" / f"clinic_id={clinic}"
+    folder.mkdir(parents=True)
+    (folder / "sheet.csv").write_text(text)
+    return str(tmp_path / "files")
+
+
+def test_count_files_of_any_width(spark, tmp_path):
+    # Made-up exports: the year in column 33 of 35, and disease and cases in the last of 3000 columns.
+    names = [f"x{i}" for i in range(32)] + ["Year", "month", "cases"]
+    sheet(tmp_path, 1, ",".join(names) + "\n" + ",".join(["0"] * 32 + ["2021", "May", "7"]) + "\n")
+    names = ["year", "month"] + [f"x{i}" for i in range(2996)] + ["Disease", "cases"]
+    folder = sheet(tmp_path, 2, ",".join(names) + "\n" + ",".join(["2021", "May"] + [""] * 2996 + ["flu", "7"]) + "\n")
+    got = import_count_files(spark, folder).select("clinic_id", "status", "year", "month_num", "disease", "cases").collect()
+    assert {tuple(r) for r in got} == {(1, "ok", 2021, 5, None, 7), (2, "ok", 2021, 5, "flu", 7)}
+
+
+def test_month_sheets_keep_names_and_report_bad_cells(spark, tmp_path):
+    # Made-up sheets: a name with quotes and a line break, a name without letters, text, fractions and a column that is no month.
+    sheet(tmp_path, 1, 'disease,2020-01,2020-12,total\n" a ""b"",\nÉ ",3,,9\n"",0,x,\nflu,2.5,4.0,\n')
+    folder = sheet(tmp_path, 2, "disease,2021-13\nflu,1\n")
+    run_import_month_sheets(spark, folder, str(tmp_path / "counts"), str(tmp_path / "rest"))
+    counts = read_versioned(spark, str(tmp_path / "counts")).select("clinic_id", "disease", "year", "month", "weather", "cases").collect()
+    assert {tuple(r) for r in counts} == {
+        (1, ' a "b",\nÉ ', 2020, "January", "Cold", 3), (1, "", 2020, "January", "Cold", 0), (1, "flu", 2020, "December", "Cold", 4)}
+    rest = read_versioned(spark, str(tmp_path / "rest")).select("clinic_id", "line", "column", "header", "text").collect()
+    assert {tuple(r) for r in rest} == {(1, 2, 4, "total", "9"), (1, 3, 3, "2020-12", "x"), (1, 4, 2, "2020-01", "2.5"), (2, 2, 2, "2021-13", "1")}
