@@ -11,12 +11,13 @@ from casewise.functions.calendar import (
     period_label,
     three_seasons,
     two_seasons,
+    utc_time,
 )
 from casewise.functions.numbers import integer_part, parse_number
 from casewise.functions.text import code_of, disease_key, disease_of, strip_whitespace, title_case
 
 __all__ = [
     "MONTH_NAMES", "add_calendar_parts", "month_cos", "month_name", "month_number", "month_sin",
-    "period_index", "period_label", "three_seasons", "two_seasons", "integer_part", "parse_number",
+    "period_index", "period_label", "three_seasons", "two_seasons", "utc_time", "integer_part", "parse_number",
     "code_of", "disease_key", "disease_of", "strip_whitespace", "title_case",
 ]

@@ -87,3 +87,8 @@ def add_calendar_parts(df, ts: str, date_col: str = "visit_date"):
         "month_num": F.month(F.col(ts)),
         "month": month_name(F.month(F.col(ts))),
     })
+
+
+def utc_time(instant) -> Column:
+    """The UTC wall-clock time of a time with zone, whatever the session's zone."""
+    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), _col(instant).cast("timestamp_ntz"))

@@ -24,18 +24,22 @@ def encounter_times(encounters: DataFrame) -> DataFrame:
     return encounters.select(F.col("id").alias("screening_id"), "clinic_id", "schedule_time")
 
 
-def countable_notes(notes: DataFrame, encounters: DataFrame) -> DataFrame:
+def countable_notes(notes: DataFrame, encounters: DataFrame, note_columns: list[str] | None = None,
+                    encounter_columns: list[str] | None = None) -> DataFrame:
     """Notes that count as cases, with their encounter's clinic and time.
 
     A note counts when its diagnosis is not null (empty text counts) and its
     encounter exists with a non-null time.  The note's stored time copy is
-    ignored.  Output: note_id, screening_id, clinic_id, diagnosis, schedule_time.
+    ignored.  Output: note_id, screening_id, clinic_id, diagnosis, schedule_time,
+    then the further columns asked for.
     """
+    note_columns, encounter_columns = note_columns or [], encounter_columns or []
     n = (notes.where(F.col("diagnosis").isNotNull())
-         .select(F.col("id").alias("note_id"), "screening_id", "diagnosis"))
-    e = encounter_times(encounters).where(F.col("schedule_time").isNotNull())
+         .select(F.col("id").alias("note_id"), "screening_id", "diagnosis", *note_columns))
+    e = (encounters.where(F.col("schedule_time").isNotNull())
+         .select(F.col("id").alias("screening_id"), "clinic_id", "schedule_time", *encounter_columns))
     return (n.join(e, "screening_id", "inner")
-            .select("note_id", "screening_id", "clinic_id", "diagnosis", "schedule_time"))
+            .select("note_id", "screening_id", "clinic_id", "diagnosis", "schedule_time", *note_columns, *encounter_columns))
 
 
 def with_cell(df: DataFrame, time_col: str = "schedule_time", diagnosis_col: str = "diagnosis") -> DataFrame:
