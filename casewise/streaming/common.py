@@ -1,16 +1,8 @@
-"""Shared pieces of the streaming jobs: sources, idempotent sinks, final reads.
-
-Every sink is written by ``foreachBatch`` into a Parquet table partitioned
-by the micro-batch id, overwriting only that batch's partition.  A batch that
-is replayed after a failure or restart rewrites the same partition, so the
-sink holds each batch exactly once.  Sinks carry absolute values per key,
-and the current value of a key is the one from its latest batch.
-"""
+"""Shared pieces of the streaming jobs: sources, logs of events, and runs over what is there."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -46,13 +38,6 @@ def write_batch(df: DataFrame, batch_id: int, path: str, partition_by: list[str]
      .partitionBy(*(partition_by or []), "batch_id").parquet(path))
 
 
-def has_output(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """All rows written to ``path`` with their ``batch_id``.
 
@@ -61,15 +46,6 @@ def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(StructType([*schema.fields, StructField("batch_id", LongType())])).parquet(path)
 
 
-def latest_per_key(spark: SparkSession, path: str, schema: StructType, keys: list[str]) -> DataFrame:
-    """The newest row per key across all batches written to ``path``."""
-    if not has_output(spark, path):
-        return spark.createDataFrame([], schema)
-    newest = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
-    return (read_batches(spark, path, schema).withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1)
-            .select(*schema.fieldNames()))
-
-
 def run_available(query_builder, checkpoint: str) -> None:
     """Start a streaming query that processes all available input and stop when done."""
     q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
