@@ -13,12 +13,13 @@ from __future__ import annotations
 
 import argparse
 
-from casewise.plans import counting, integrity, modelling, payloads, reporting
+from casewise.plans import counting, history, integrity, modelling, outlook, payloads, quality, reporting
 from casewise.session import build_session
 from casewise.sources.tables import write_versioned
 from casewise.streaming import jobs as streaming
+from casewise.streaming import live
 
-MODULES = [counting, modelling, reporting, payloads, integrity, streaming]
+MODULES = [counting, history, modelling, outlook, quality, reporting, payloads, integrity, streaming, live]
 
 
 def find_job(name: str):

@@ -207,16 +207,15 @@ def new_cells_with_ids(counts: DataFrame, rebuilt: DataFrame) -> DataFrame:
     new = (rebuilt.withColumn("key", disease_key("disease"))
            .join(stored, CELL, "left_anti"))
     bucket = ["clinic_id", "year"]
-    # The stored maximum enters as a bucket that sorts before every real one,
-    # so each bucket's offset already includes it.
-    top = counts.agg(F.coalesce(F.max("id"), F.lit(0)).alias("n")).select(
-        F.lit(None).cast("long").alias("clinic_id"), F.lit(None).cast("int").alias("year"), "n")
-    sizes = new.groupBy(*bucket).agg(F.count("*").alias("n")).unionByName(top)
-    order = [F.col(c).asc_nulls_first() for c in bucket]
-    offsets = (sizes.withColumn(
-        "offset", F.sum("n").over(Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)))
-        .where(F.col("clinic_id").isNotNull())
-        .select(*bucket, "offset"))
+    # Clinics start after all earlier clinics, and years after a clinic's earlier years.  The
+    # stored maximum enters as a clinic that sorts before every real one.
+    sizes = new.groupBy(*bucket).agg(F.count("*").alias("n"))
+    top = counts.agg(F.coalesce(F.max("id"), F.lit(0)).alias("n")).select(F.lit(None).cast("long").alias("clinic_id"), "n")
+    preceding = lambda window: F.coalesce(F.sum("n").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    clinics = (sizes.groupBy("clinic_id").agg(F.sum("n").alias("n")).unionByName(top)
+               .select("clinic_id", preceding(Window.orderBy(F.col("clinic_id").asc_nulls_first())).alias("start")))
+    offsets = (sizes.withColumn("earlier", preceding(Window.partitionBy("clinic_id").orderBy("year"))).join(clinics, "clinic_id")
+               .select(*bucket, (F.col("start") + F.col("earlier")).alias("offset")))
     within = Window.partitionBy(*bucket).orderBy("month_num", "disease")
     numbered = new.withColumn("rn", F.row_number().over(within)).join(offsets, bucket, "inner")
     return numbered.select((F.col("offset") + F.col("rn")).cast("long").alias("id"),

@@ -8,6 +8,7 @@ clear or rewrite references).
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,25 +16,24 @@ from pyspark.sql import functions as F
 from casewise.functions import disease_key
 
 
+def _shared(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """Ids and spellings of the rows that share their ``keys`` with others; only those rows are collected."""
+    repeated = counts.groupBy(*[F.col(k).alias(f"of_{k}") for k in keys]).agg(F.count("*").alias("n")).where("n > 1")
+    same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"of_{k}")) for k in keys])
+    return counts.join(repeated, same).groupBy(*keys, "n").agg(
+        F.array_sort(F.collect_list("id")).alias("ids"), F.array_sort(F.collect_set("disease")).alias("spellings"))
+
+
 def find_duplicate_keys(counts: DataFrame) -> DataFrame:
     """Count cells held by two or more rows, plus id values used more than once.
 
     Cells compare the disease without case or trailing spaces.  Id rows have
     a null cell.
     """
-    by_cell = (counts.withColumn("key", disease_key("disease"))
-               .groupBy("clinic_id", "year", "month_num", "key")
-               .agg(F.count("*").alias("n"), F.array_sort(F.collect_list("id")).alias("ids"),
-                    F.array_sort(F.collect_set("disease")).alias("spellings"))
-               .where(F.col("n") > 1))
-    by_id = (counts.groupBy("id")
-             .agg(F.count("*").alias("n"), F.array_sort(F.collect_list("id")).alias("ids"),
-                  F.array_sort(F.collect_set("disease")).alias("spellings"))
-             .where(F.col("n") > 1)
-             .select(F.lit(None).cast("long").alias("clinic_id"), F.lit(None).cast("int").alias("year"),
-                     F.lit(None).cast("int").alias("month_num"), F.lit(None).cast("string").alias("key"),
-                     "n", "ids", "spellings"))
-    return by_cell.unionByName(by_id)
+    cell = ["clinic_id", "year", "month_num", "key"]
+    rows = counts.select("id", "clinic_id", "year", "month_num", disease_key("disease").alias("key"), "disease")
+    by_id = _shared(rows.select("disease", "id", F.col("id").alias("used")), ["used"]).drop("used")
+    return _shared(rows, cell).select(*cell, "n", "ids", "spellings").unionByName(by_id, allowMissingColumns=True)
 
 
 @dataclass(frozen=True)

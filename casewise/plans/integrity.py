@@ -81,21 +81,25 @@ def _duplicate_summary(counts: DataFrame) -> DataFrame:
         F.lit("duplicate_key").alias("check_name"), "checked", "failures")
 
 
-def _orphan_summary(child: DataFrame, parent: DataFrame, rel: Relation) -> DataFrame:
-    keys = parent.select(F.col(rel.key).alias("_k")).distinct().withColumn("_found", F.lit(True))
-    joined = child.join(keys, F.col(rel.column) == F.col("_k"), "left")
-    in_scope = F.expr(rel.where) if rel.where else F.lit(True)
-    orphan = in_scope & F.col(rel.column).isNotNull() & F.col("_found").isNull()
-    return joined.agg(F.count("*").alias("checked"), F.count(F.when(orphan, 1)).alias("failures")).select(
-        F.lit(f"orphan:{rel.name}").alias("check_name"), "checked", "failures")
+def _orphan_summaries(tables: dict[str, DataFrame], child: str) -> DataFrame:
+    """Rows checked and orphaned for every reference of ``child``, from one scan of it."""
+    relations = [rel for rel in RELATIONS if rel.child == child]
+    rows = tables[child]
+    for i, rel in enumerate(relations):
+        keys = tables[rel.parent].select(F.col(rel.key).alias(f"_k{i}")).distinct()
+        rows = rows.join(keys, F.col(rel.column) == F.col(f"_k{i}"), "left")
+    orphans = [(F.expr(rel.where) if rel.where else F.lit(True)) & F.col(rel.column).isNotNull() & F.col(f"_k{i}").isNull()
+               for i, rel in enumerate(relations)]
+    counted = rows.agg(F.count("*").alias("checked"), *[F.count_if(orphan).alias(f"f{i}") for i, orphan in enumerate(orphans)])
+    checks = F.array(*[F.struct(F.lit(f"orphan:{rel.name}").alias("check_name"), "checked", F.col(f"f{i}").alias("failures")) for i, rel in enumerate(relations)])
+    return counted.select(F.inline(checks))
 
 
 def integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows checked and failing for every key, reference and domain rule, zeros included."""
     tables = _tables(spark, data_dir)
     parts = [_duplicate_summary(tables["disease_counts"])]
-    for rel in RELATIONS:
-        parts.append(_orphan_summary(tables[rel.child], tables[rel.parent], rel))
+    parts += [_orphan_summaries(tables, child) for child in dict.fromkeys(rel.child for rel in RELATIONS)]
     for t, (_, rules) in DOMAIN_RULES.items():
         parts.append(ig.domain_counts(tables[t], t, rules))
     out = parts[0]

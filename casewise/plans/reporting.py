@@ -94,11 +94,19 @@ def distinct_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chronological_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stored rows per clinic in calendar order with a stable position."""
+    """All stored rows per clinic in calendar order with a stable position.
+
+    Rows are numbered within a clinic's year and start after those of earlier
+    years, so no task sorts a whole clinic.
+    """
     counts = _counts(spark, data_dir)
-    order = Window.partitionBy("clinic_id").orderBy("year", "month_num", "disease", "id")
-    return counts.select("id", "clinic_id", "year", "month", "month_num", "weather", "disease", "cases",
-                         F.row_number().over(order).cast("int").alias("position"))
+    earlier = Window.partitionBy("of_clinic").orderBy("of_year").rowsBetween(Window.unboundedPreceding, -1)
+    years = (counts.groupBy(F.col("clinic_id").alias("of_clinic"), F.col("year").alias("of_year")).agg(F.count("*").alias("n"))
+             .withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))))
+    here = F.col("clinic_id").eqNullSafe(F.col("of_clinic")) & F.col("year").eqNullSafe(F.col("of_year"))
+    order = Window.partitionBy("clinic_id", "year").orderBy("month_num", "disease", "id")
+    return counts.withColumn("number", F.row_number().over(order)).join(years, here).select(
+        "id", "clinic_id", "year", "month", "month_num", "weather", "disease", "cases", (F.col("before") + F.col("number")).cast("int").alias("position"))
 
 
 def chart_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -183,3 +183,9 @@ def test_year_scope_lowers_every_month_of_the_year(spark):
                for r in cor.correct_case_counts(counts, changes, enc, scope="year").collect()}
     assert by_month == {(2024, 1, "a"): 4, (2024, 2, "a"): 5, (2023, 2, "a"): 5, (2024, 1, "b"): 1}
     assert by_year == {(2024, 1, "a"): 4, (2024, 2, "a"): 4, (2023, 2, "a"): 5, (2024, 1, "b"): 1}
+
+
+def test_preview_has_the_first_rows_in_order(spark):
+    from casewise.plans.reporting import preview_rows
+    rows = spark.createDataFrame([(3, "c"), (1, "b"), (2, "a"), (1, "a")], "n int, t string").repartition(3)
+    assert [tuple(r) for r in preview_rows(rows, ["n", "t"], 3).collect()] == [(1, "a"), (1, "b"), (2, "a")]
