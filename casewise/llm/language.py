@@ -13,10 +13,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casewise.llm.arrays import flat_bytes, parts
+from casewise.llm.storage import stored
 
 PART = 1 << 20
 SLOTS = 1 << 18
@@ -105,14 +106,16 @@ def fit_languages(labelled: DataFrame, texts_per_language: int = 2000, grams_per
     sizes = {r["lang"]: r["n"] for r in counted}
     rate = F.create_map(*(F.lit(x) for r in counted for x in (r["lang"], min(1.0, texts_per_language / r["texts"]))))
     chosen = labelled.where(F.pmod(digest, F.lit(DRAWS)) < F.element_at(rate, F.col("lang")) * DRAWS).distinct()
-    grams = (chosen.select(F.col("lang"), F.lower("text").alias("text"))
-             .mapInArrow(count_ngrams, "lang string, gram long, n long").where(f"gram <> {0x20202020}")
-             .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())
-    grams["rate"] = grams["n"] / grams.groupby("lang")["n"].transform("sum")
-    grams = grams[grams["rate"] >= 0.5 * grams.groupby("gram")["rate"].transform("max")]
-    grams = grams.sort_values(["rate", "gram"], ascending=[False, True]).groupby("lang").head(grams_per_language)
+    grams = stored(chosen.select(F.col("lang"), F.lower("text").alias("text"))
+                   .mapInArrow(count_ngrams, "lang string, gram long, n long").where(f"gram <> {0x20202020}")
+                   .groupBy("lang", "gram").agg(F.sum("n").alias("n")), "ngrams")
+    rates = grams.join(grams.groupBy("lang").agg(F.sum("n").alias("all")), "lang").withColumn("rate", F.col("n") / F.col("all"))
+    common = F.col("rate") >= 0.5 * F.max("rate").over(Window.partitionBy("gram"))
+    first = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("rate"), "gram"))
+    kept = (rates.withColumn("common", common).where("common").withColumn("place", first).where(F.col("place") <= grams_per_language)
+            .select("lang", "gram").toPandas())
     order = sorted(sizes, key=lambda lang: (-sizes[lang], lang))
-    return LanguageFilter.build({lang: grams.loc[grams["lang"] == lang, "gram"].to_numpy(np.uint32) for lang in order})
+    return LanguageFilter.build({lang: kept.loc[kept["lang"] == lang, "gram"].to_numpy(np.uint32) for lang in order})
 
 
 def predict_language(text: Column, model: LanguageFilter) -> Column:
