@@ -17,20 +17,15 @@ LEVELS = 8
 PLANES = 8
 
 
+_rotations: dict[int, np.ndarray] = {}
+
+
 def rotated(values: np.ndarray) -> np.ndarray:
-    """Turn vectors by a fixed random rotation of at least 64 dimensions; lengths and products stay."""
-    rows, width = len(values), max(64, 1 << (values.shape[1] - 1).bit_length())
-    out = np.zeros((rows, width))
-    out[:, :values.shape[1]] = values
-    for signs in np.random.default_rng(11).choice([-1.0, 1.0], size=(3, width)):
-        out *= signs / np.sqrt(width)
-        half = 1
-        while half < width:
-            pairs = out.reshape(rows, -1, 2, half)
-            out = np.stack([pairs[:, :, 0] + pairs[:, :, 1], pairs[:, :, 0] - pairs[:, :, 1]], axis=2)
-            half *= 2
-        out = out.reshape(rows, width)
-    return out
+    """Turn vectors by a fixed random rotation of a multiple of 64 dimensions; lengths and products stay."""
+    used, width = values.shape[1], -(-values.shape[1] // 64) * 64
+    if width not in _rotations:
+        _rotations[width] = np.linalg.qr(np.random.default_rng(11).normal(size=(width, width)))[0]
+    return values @ _rotations[width][:used]
 
 
 @dataclass
@@ -76,7 +71,7 @@ class Rounded:
 
 def sieve(length: np.ndarray, levels: list[Level], rows: np.ndarray, query: np.ndarray, least: np.ndarray, most: np.ndarray, k: int) -> np.ndarray:
     """Those of ``rows`` that may have one of the k largest products with ``query`` within any range ``least`` to ``most``."""
-    square, turned = float(query @ query), query[None, :]
+    square, turned = float(query @ query), query[None]
     estimate, error = np.zeros(len(rows)), 1e-6 + 1e-9 * np.sqrt(square) * length[rows]
     for level in levels:
         if len(rows) <= k:
