@@ -1,15 +1,18 @@
 """Remove passages of many words that occur more than once, by relative Lempel-Ziv parsing.
 
-A block of reference text is indexed by the places where each string of W
-words begins.  Every text is then read from left to right as a sequence of
-factors copied from the block: one copy at the current word is followed as far
-as it goes.  Only factors of W words or more matter here.  A repeated passage may
-also cross the end of a factor, when its other copy lies elsewhere, so reading
-goes on W-1 words before that end.
+A block of reference text is indexed by the order of its suffixes.  Every text
+is then read from left to right as a sequence of factors, each the longest
+copy of what comes next from another place of the block.  A repeated passage
+of W words either lies inside one factor, or crosses the border between two:
+wherever a factor begins inside the passage, it reaches the passage's end at
+least.  So factors of W words or more are repeated, and only passages across
+a border between two factors have to be looked up one by one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,40 +22,59 @@ from casewise.llm.arrays import flat_bytes, gather, joined_runs, prefix_sums, sl
 from casewise.llm.windows import RUNS, repeated_windows
 
 
-def other_places(block: np.ndarray, offsets: np.ndarray, window: int) -> np.ndarray:
-    """For each word of the block, another place where the same ``window`` words begin, or -1."""
-    inside = np.ones(len(block), dtype=bool)
-    for begin, end in zip(offsets[:-1], offsets[1:]):
-        inside[max(begin, end - window + 1):end] = False
-    at = np.flatnonzero(inside)
-    other = np.full(len(block), -1)
-    if len(at):
-        grams = slice_hash(prefix_sums(block), at, at + window)
-        order = np.argsort(grams, kind="stable")
-        at, grams = at[order], grams[order]
-        same = grams[1:] == grams[:-1]
-        other[at[1:][same]] = at[:-1][same]
-        other[at[:-1][same]] = at[1:][same]
-    return other
+def sorted_suffixes(block: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where the suffixes of all texts begin, ordered word by word; each ends with its text, and its end sorts first."""
+    at, ends = np.arange(len(block)), np.repeat(offsets[1:], np.diff(offsets))
+    rank, known = np.unique(block, return_inverse=True)[1] + 1, 1
+    while known < np.diff(offsets).max() and rank.max() < len(block):
+        after = np.where(at + known < ends, rank[np.minimum(at + known, len(block) - 1)], 0)
+        rank = np.unique(rank * (len(block) + 1) + after, return_inverse=True)[1] + 1
+        known *= 2
+    return np.argsort(rank, kind="stable")
+
+
+def copy_finder(block: np.ndarray, offsets: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """Index the block; the result gives, for places in it, how many words from there on also stand elsewhere."""
+    order, sums = sorted_suffixes(block, offsets), prefix_sums(block)
+    left = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(block))
+    place = np.empty(len(block), dtype=np.int64)
+    place[order] = np.arange(len(block))
+    steps = [1 << k for k in reversed(range(int(left.max()).bit_length()))]
+
+    def longest(at: np.ndarray) -> np.ndarray:
+        best = np.zeros(len(at), dtype=np.int64)
+        for side in (-1, 1):
+            beside = place[at] + side
+            other = order[np.clip(beside, 0, len(block) - 1)]
+            room = np.where((beside >= 0) & (beside < len(block)), np.minimum(left[at], left[other]), 0)
+            length = np.zeros(len(at), dtype=np.int64)
+            for step in steps:
+                longer = np.minimum(length + step, room)
+                length = np.where(slice_hash(sums, at, at + longer) == slice_hash(sums, other, other + longer), longer, length)
+            best = np.maximum(best, length)
+        return best
+    return longest
 
 
 def repeated_factors(block: np.ndarray, offsets: np.ndarray, window: int) -> np.ndarray:
-    """Parse each text against the whole block; mark where ``window`` words begin that a factor copies."""
-    other = other_places(block, offsets, window)
-    marks = np.zeros(len(block) + 1, dtype=bool)
-    found = np.flatnonzero(other >= 0)
-    ends = offsets[np.searchsorted(offsets, found, side="right")]
-    i = 0
-    while i < len(found):
-        at, stop = int(found[i]), int(ends[i])
-        source = int(other[at])
-        room = min(stop - at, int(offsets[np.searchsorted(offsets, source, side="right")]) - source)
-        length = window
-        while length < room and block[at + length] == block[source + length]:
-            length += 1
-        marks[at:at + length - window + 1] = True
-        i = int(np.searchsorted(found, at + length - window + 1))
-    return marks[:-1]
+    """Parse all texts of the block against it; mark where ``window`` words begin that also begin elsewhere."""
+    marks = np.zeros(len(block), dtype=bool)
+    if not len(block):
+        return marks
+    places, longest = np.arange(len(block)), copy_finder(block, offsets)
+    at, stop = (x[np.diff(offsets) > 0] for x in (offsets[:-1], offsets[1:]))
+    before, crossing = at, []
+    while len(at):
+        end = at + longest(at)
+        marks[gather(places, at, np.maximum(0, end - window + 1 - at))[0]] = True
+        first = np.maximum(before, at - window) + 1
+        crossing.append(gather(places, first, np.maximum(0, np.minimum(at, end - window + 1) - first))[0])
+        before, at = at, np.maximum(end, at + 1)
+        unread = at < stop
+        before, at, stop = before[unread], at[unread], stop[unread]
+    crossing = np.concatenate(crossing)
+    marks[crossing[longest(crossing) >= window]] = True
+    return marks
 
 
 def cut_words(length: int):

@@ -3,11 +3,10 @@
 Listing all windows would need many times the corpus.  Instead each window is
 filed under its *anchor*, the K-unit string inside it with the smallest hash.
 Equal windows have equal anchors, and neighbouring windows mostly share one,
-so a run of windows with one anchor becomes a single small row.  Anchors seen
-once are settled by counting.  Runs whose whole content is repeated are
-settled by counting as well.  Only runs that share an anchor and differ
-somewhere are sent, once per distinct content, to a matcher that decides
-window by window.
+so a run of windows with one anchor becomes a single small row.  A run whose
+anchor is seen once has no repeated window.  The contents of all others go to
+a matcher, which decides window by window.  It gets each distinct content once,
+or twice if several runs have it: two copies show as much as a thousand.
 """
 
 from __future__ import annotations
@@ -20,11 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casewise.llm.arrays import (BYTE_CODES, flat_bytes, mix, parts, prefix_sums, slice_hash, word_bounds)
+from casewise.llm.arrays import (BYTE_CODES, flat_bytes, parts, prefix_sums, slice_hash, word_bounds)
 from casewise.llm.storage import stored
 
 PART = 1 << 20
-GROUP_BYTES = 1 << 22
+GROUP_BYTES = 1 << 21
 RUN = "id long, digest long, start int, count int, key long, body long"
 RUNS = "array<struct<first:int,last:int>>"
 LOW = np.uint64(PART * 4 - 1)
@@ -117,31 +116,36 @@ def cut_contents(window: int, words: bool):
 
 
 def match_groups(window: int, words: bool, matcher: Matcher):
-    """Arrow mapper over contents sorted by key: the repeated windows of each content."""
+    """Arrow mapper over contents sorted by key and body: the repeated windows of each different content."""
     def settle(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(rows).combine_chunks()
-        data, offsets = flat_bytes(table["units"])
+        second = np.flatnonzero(table["copies"].to_numpy() > 1)
+        data, offsets = flat_bytes(table["units"].take(pa.array(np.append(np.arange(len(table)), second))))
         if words:
             data, offsets = np.frombuffer(data.tobytes(), dtype=np.uint64), offsets // 8
-        again = matcher(data, offsets, window)
-        copies = table["copies"].to_numpy()
-        for b, e in zip(offsets[:-1][copies > 1], offsets[1:][copies > 1]):
-            again[b:e - window + 1] = True
+        again = matcher(data, offsets, window)[:offsets[len(table)]]
         edge = np.diff(np.concatenate([[0], again.astype(np.int8), [0]]))
         begin, end = np.flatnonzero(edge > 0), np.flatnonzero(edge < 0)
         owner = np.searchsorted(offsets, begin, side="right") - 1
         runs = pa.StructArray.from_arrays(
             [pa.array((x - offsets[owner]).astype(np.int32)) for x in (begin, end)], ["first", "last"])
-        runs = pa.ListArray.from_arrays(np.searchsorted(owner, np.arange(len(copies) + 1)).astype(np.int32), runs)
+        runs = pa.ListArray.from_arrays(np.searchsorted(owner, np.arange(len(table) + 1)).astype(np.int32), runs)
         return pa.record_batch({"key": table["key"].combine_chunks(), "body": table["body"].combine_chunks(), "runs": runs})
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        held, size, last = [], 0, None
         for batch in batches:
-            keys = batch["key"].to_numpy()
+            if not len(batch):
+                continue
+            keys, bodies = batch["key"].to_numpy(), batch["body"].to_numpy()
+            new = np.append((keys[0], bodies[0]) != last, (keys[1:] != keys[:-1]) | (bodies[1:] != bodies[:-1]))
+            last = keys[-1], bodies[-1]
+            batch, keys = batch.filter(pa.array(new)), keys[new]
+            if not len(batch):
+                continue
             lengths = flat_bytes(batch["units"])[1]
             cuts = np.append(np.flatnonzero(keys[1:] != keys[:-1]) + 1, len(keys))
-            if held and len(keys) and held[-1]["key"][-1].as_py() != keys[0] and size >= GROUP_BYTES:
+            if held and held[-1]["key"][-1].as_py() != keys[0] and size >= GROUP_BYTES:
                 yield settle(held)
                 held, size = [], 0
             at = 0
@@ -172,29 +176,24 @@ def repeated_windows(docs: DataFrame, window: int, words: bool, matcher: Matcher
     """
     anchor, *longer = anchors or (window // 5 + 1, window - window // 12, window)
     runs = stored(docs.mapInArrow(list_runs(window, anchor, words), RUN), "runs")
-    shared = stored(runs.groupBy("key").agg(F.count("*").alias("n"), (F.min("body") == F.max("body")).alias("alike"))
-                    .where("n > 1").drop("n"), "anchors")
+    shared = stored(runs.groupBy("key").count().where("count > 1").select("key"), "anchors")
     runs = stored(runs.join(shared, "key"), "shared-runs")
-    differing = runs.where("not alike")
-    contents = differing.groupBy("key", "body").agg(
+    contents = runs.groupBy("key", "body").agg(
         F.min(F.struct("id", "digest", "start", "count")).alias("at"), F.count("*").cast("int").alias("copies"))
     wanted = contents.groupBy(F.col("at.id").alias("i"), F.col("at.digest").alias("d")).agg(
         F.collect_list(F.struct("key", "body", "copies", "at.start", "at.count")).alias("wanted"))
     contents = stored(docs.join(wanted, F.expr("id <=> i and digest = d")).drop("id", "digest", "i", "d")
                       .mapInArrow(cut_contents(window, words), "key long, body long, copies int, units binary"), "contents")
-    crowded = stored(contents.groupBy("key").count().where(F.col("count") > most).select("key"), "crowded-anchors")
+    crowded = stored(contents.select("key", "body").distinct().groupBy("key").count().where(F.col("count") > most).select("key"), "crowded-anchors")
     matched = [contents.join(crowded, "key", "left_anti").select("key", "body", "copies", "units")
-               .repartition("key").sortWithinPartitions("key")
+               .repartition("key").sortWithinPartitions("key", "body")
                .mapInArrow(match_groups(window, words, matcher), f"key long, body long, runs {RUNS}").where("size(runs) > 0")]
     if not crowded.isEmpty():
-        rest = contents.join(crowded, "key", "left_semi")
-        units = F.octet_length("units") / (8 if words else 1)
-        matched.append(rest.where("copies > 1").select("key", "body", F.array(F.struct(
-            F.lit(0).alias("first"), (units - window + 1).cast("int").alias("last"))).alias("runs")))
-        matched.append(repeated_windows(rest.select(F.col("key").alias("id"), F.col("body").alias("digest"), "units"),
-                                        window, words, matcher, most, tuple(longer)).toDF("key", "body", "runs"))
+        # The second copy of a content has a digest of its own, so that what is found in it joins no run below.
+        rest = contents.join(crowded, "key", "left_semi").select(
+            F.col("key").alias("id"), F.explode(F.expr("if(copies > 1, array(body, ~body), array(body))")).alias("digest"), "units")
+        matched.append(repeated_windows(rest, window, words, matcher, most, tuple(longer)).toDF("key", "body", "runs"))
     matched = stored(reduce(DataFrame.union, matched), "matched")
-    some = differing.join(matched, ["key", "body"]).select("id", "digest", F.expr(
+    found = runs.join(matched, ["key", "body"]).select("id", "digest", F.expr(
         "transform(runs, r -> struct(start + r.first as first, start + r.last as last))").alias("runs"))
-    whole = runs.where("alike").select("id", "digest", F.expr("array(struct(start as first, start + count as last))").alias("runs"))
-    return some.union(whole).groupBy("id", "digest").agg(F.flatten(F.collect_list("runs")).alias("runs"))
+    return found.groupBy("id", "digest").agg(F.flatten(F.collect_list("runs")).alias("runs"))

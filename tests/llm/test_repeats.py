@@ -41,6 +41,19 @@ def test_suffixes_are_sorted(depth):
     assert again.tolist() == [n > 1 for n in map(Counter(strings).get, strings)]
 
 
+@pytest.mark.parametrize("seed", range(40))
+def test_factors_find_every_repeated_passage(seed):
+    draw = np.random.default_rng(seed)
+    lengths, window = draw.integers(0, 40, draw.integers(1, 8)), int(draw.integers(1, 9))
+    offsets = np.append(0, np.cumsum(lengths))
+    block = draw.integers(1, 2 + seed % 4, offsets[-1]).astype(np.uint64)
+    block[len(block) // 2:len(block) // 2 * 2] = block[:len(block) // 2]
+    windows = [block[i:i + window].tobytes() if i + window <= end else None
+               for begin, end in zip(offsets[:-1], offsets[1:]) for i in range(begin, end)]
+    seen = Counter(windows)
+    assert repeated_factors(block, offsets, window).tolist() == [w is not None and seen[w] > 1 for w in windows]
+
+
 def test_repeated_bytes(spark):
     got = remove_repeated_bytes(documents(spark), length=100).select("doc_id", "n_bytes", "kept").collect()
     texts = [(t or "").encode() for _, t in made_up_texts()]
@@ -58,7 +71,7 @@ def test_repeated_passages(spark):
 
 @pytest.mark.parametrize("words,window,matcher", [(False, 100, repeated_strings), (True, 20, repeated_factors)])
 def test_crowded_anchors_change_nothing(spark, words, window, matcher):
-    rows = documents(spark).select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("digest"), "text")
+    rows = documents(spark, made_up_texts() + [made_up_texts()[10]] * 5).select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("digest"), "text")
     covered = lambda most: {(r["id"], r["digest"]): {i for run in r["runs"] for i in range(run["first"], run["last"])}
                             for r in repeated_windows(rows, window, words, matcher, most).collect()}
     assert covered(5000) == covered(1)
