@@ -43,12 +43,19 @@ def tied(group: np.ndarray) -> np.ndarray:
 def common_prefix(chars: np.ndarray, a: np.ndarray, b: np.ndarray, known: np.ndarray, depth: int) -> np.ndarray:
     """Length of the common prefix of the suffixes at a and b, at most ``depth``; the first ``known`` bytes are equal."""
     length = known.copy()
-    open_ = np.arange(len(a))
+    open_, x, y = np.arange(len(a)), a + known, b + known
     while len(open_):
-        differ = chars[a[open_] + length[open_]] ^ chars[b[open_] + length[open_]]
-        for bits in (56, 48, 40, 32, 24, 16, 8, 0):
-            length[open_] += (differ >> np.uint64(bits)) == 0
-        open_ = open_[(differ == 0) & (length[open_] < depth)]
+        differ = chars[x] ^ chars[y]
+        same = differ == 0
+        if not same.all():
+            ended, differ = open_[~same], differ[~same]
+            length[ended] = x[~same] - a[ended] + sum((differ >> np.uint64(bits)) == 0 for bits in range(8, 64, 8))
+            open_, x, y = open_[same], x[same], y[same]
+        x, y = x + 8, y + 8
+        full = x - a[open_] >= depth
+        if full.any():
+            length[open_[full]] = depth
+            open_, x, y = open_[~full], x[~full], y[~full]
     return np.minimum(length, depth)
 
 
