@@ -43,7 +43,7 @@ def tied(group: np.ndarray) -> np.ndarray:
 def common_prefix(chars: np.ndarray, a: np.ndarray, b: np.ndarray, known: np.ndarray, depth: int) -> np.ndarray:
     """Length of the common prefix of the suffixes at a and b, at most ``depth``; the first ``known`` bytes are equal."""
     length = known.copy()
-    open_, x, y = np.arange(len(a)), a + known, b + known
+    open_, x, y, most = np.arange(len(a)), a + known, b + known, known.max(initial=0)
     while len(open_):
         differ = chars[x] ^ chars[y]
         same = differ == 0
@@ -51,9 +51,9 @@ def common_prefix(chars: np.ndarray, a: np.ndarray, b: np.ndarray, known: np.nda
             ended, differ = open_[~same], differ[~same]
             length[ended] = x[~same] - a[ended] + sum((differ >> np.uint64(bits)) == 0 for bits in range(8, 64, 8))
             open_, x, y = open_[same], x[same], y[same]
-        x, y = x + 8, y + 8
-        full = x - a[open_] >= depth
-        if full.any():
+        x, y, most = x + 8, y + 8, most + 8
+        if most >= depth:
+            full = x - a[open_] >= depth
             length[open_[full]] = depth
             open_, x, y = open_[~full], x[~full], y[~full]
     return np.minimum(length, depth)
