@@ -1,20 +1,18 @@
-"""One ridge regression per series, fitted with Spark aggregations.
+"""One ridge regression per series, all fitted in one pass.
 
 For a series with training rows X (n x p) and target y, the model fills
 missing values with the training median, standardises each feature by its
 training mean and population deviation (a constant column has scale 1), and
 solves (Z'Z + alpha*I) b = Z'(y - mean(y)) with an unpenalised intercept
-mean(y).  Medians, moments and the p x p cross products are keyed by series,
-so every series is fitted in the same pass.  The final
-p x p solve per series is a Gauss-Jordan elimination written with Spark's
-higher-order array functions, so no step leaves the JVM.
+mean(y).  Spark brings the rows of each series together, once, and every
+series is solved for itself, many in each task.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MODEL_COLUMNS = ["n_rows", "feature_names", "medians", "means", "scales", "coefficients", "intercept"]
@@ -58,75 +56,67 @@ def standardized(xf: Column, means: Column, scales: Column) -> Column:
     return F.zip_with(F.zip_with(xf, means, lambda v, m: v - m), scales, lambda d, s: d / s)
 
 
-def solve_ridge(gram: Column, rhs: Column, p: Column, alpha: float) -> Column:
-    """Solve (G + alpha*I) b = r by Gauss-Jordan elimination, evaluated in the JVM.
+def fit_samples(samples: Column, alpha: float = 1.0) -> Column:
+    """Ridge model of the series in each row, as a struct.
 
-    ``gram`` is G flattened row by row (p*p values) and ``rhs`` is r.  The
-    system is symmetric positive definite for alpha > 0, so eliminating in
-    diagonal order needs no pivoting.
+    ``samples`` is an array with one array per training row: the target, then
+    the features in model order.  Series are short, so each is solved at once.
     """
-    idx = F.sequence(F.lit(0), p - 1)
-
-    def augmented_row(i: Column) -> Column:
-        row = F.slice(gram, i * p + 1, p)
-        with_ridge = F.transform(row, lambda v, j: v + F.when(i == j, F.lit(float(alpha))).otherwise(F.lit(0.0)))
-        return F.concat(with_ridge, F.array(F.element_at(rhs, i + 1)))
-
-    def eliminate(m: Column, k: Column) -> Column:
-        pivot_row = F.element_at(m, k + 1)
-        pivot = F.element_at(pivot_row, k + 1)
-        return F.transform(m, lambda row, i: F.when(
-            i == k, F.transform(row, lambda v: v / pivot)).otherwise(
-            F.zip_with(row, pivot_row, lambda a, b: a - F.element_at(row, k + 1) / pivot * b)))
-
-    reduced = F.aggregate(idx, F.transform(idx, augmented_row), eliminate)
-    return F.transform(reduced, lambda row: F.element_at(row, p + 1))
+    if alpha <= 0:
+        raise ValueError("alpha must be positive: the weather indicators sum to one")
+    arrays = ["medians", "means", "scales", "coefficients"]
+
+    def ridge(samples: np.ndarray) -> dict:
+        """Model of one series from its rows: the target, then the features (NaN where missing)."""
+        y, x, n = samples[:, 0], samples[:, 1:], len(samples)
+        gaps = np.isnan(x)
+        if gaps.any():
+            medians = np.array([np.median(v[~g]) if not g.all() else np.nan for v, g in zip(x.T, gaps.T)])
+            x = np.where(gaps, medians, x)
+        else:
+            ordered = np.sort(x, axis=0)
+            medians = (ordered[(n - 1) // 2] + ordered[n // 2]) / 2
+        means = x.sum(axis=0) / n
+        z = x - means
+        scales = np.where((x == x[0]).all(axis=0), 1.0, np.sqrt((z * z).sum(axis=0) / n))
+        z /= scales
+        z[np.isnan(z)] = 0
+        known = ~np.isnan(y)
+        gram, intercept = z.T @ z, y[known].mean() if known.any() else np.nan
+        gram.flat[::len(gram) + 1] += alpha
+        return {"medians": medians, "means": means, "scales": scales, "coefficients": np.linalg.solve(gram, z.T @ (np.where(known, y, 0) - intercept)), "intercept": intercept}
+
+    @F.arrow_udf(f"struct<{', '.join(f'{name}: array<double>' for name in arrays)}, intercept: double>")
+    def fit(series: pa.Array) -> pa.Array:
+        ends = series.offsets.to_numpy()
+        rows = series.values
+        cuts = rows.offsets.to_numpy()
+        values = rows.values.to_numpy(zero_copy_only=False)
+        models = [ridge(values[cuts[a]:cuts[b]].reshape(b - a, -1)) for a, b in zip(ends, ends[1:])]
+        sizes = np.cumsum([0, *[len(m["means"]) for m in models]])
+        found = []
+        for name in arrays:
+            flat = np.concatenate([m[name] for m in models]) if models else np.zeros(0)
+            found.append(pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(flat, pa.float64(), from_pandas=True)))
+        return pa.StructArray.from_arrays([*found, pa.array([m["intercept"] for m in models], pa.float64())], [*arrays, "intercept"])
+    # Models are used many times over; this keeps Spark from fitting again in each place.
+    return fit.asNondeterministic()(samples)
 
 
 def fit_models(rows: DataFrame, keys: list[str], alpha: float = 1.0) -> DataFrame:
     """Fit one ridge model per series on ``rows``.
 
-    ``rows`` holds ``keys``, ``step`` (unique within a series), ``x`` (feature
-    values), ``feature_names`` and ``total_cases``.  Returns keys plus n_rows,
-    feature_names, medians, means, scales, coefficients and intercept.
+    ``rows`` holds ``keys``, ``x`` (feature values), ``feature_names`` and
+    ``total_cases``.  Returns keys plus n_rows, feature_names, medians, means,
+    scales, coefficients and intercept.
 
-    Medians and moments are windows over each series' values, not joins, so
-    rows that are already partitioned by series are fitted without a shuffle.
+    A series' rows are gathered once, so rows that are already partitioned by
+    series are fitted without a shuffle.
     """
-    if alpha <= 0:
-        raise ValueError("alpha must be positive: the weather indicators sum to one")
-    feature = Window.partitionBy(*keys, "i")
-    named = F.arrays_zip(F.col("feature_names").alias("name"), F.col("x").alias("v"))
-    values = (rows.select(*keys, "step", F.col("total_cases").cast("double").alias("y"), F.posexplode(named).alias("i", "f"))
-              .select(*keys, "step", "y", "i", "f.name", "f.v")
-              .withColumn("median", F.median("v").over(feature))
-              .withColumn("v", F.coalesce("v", "median"))
-              .withColumns({"mean": F.avg("v").over(feature), "scale": F.when(
-                  F.min("v").over(feature) == F.max("v").over(feature), F.lit(1.0)).otherwise(F.stddev_pop("v").over(feature))}))
-    z = (values.groupBy(*keys, "step", "y")
-         .agg(F.array_sort(F.collect_list(F.struct("i", "name", "v", "median", "mean", "scale"))).alias("f"))
-         .withColumn("z", F.transform("f", lambda f: F.coalesce((f["v"] - f["mean"]) / f["scale"], F.lit(0.0)))))
-    # One vector per row: the flattened outer product z z', then z*y, then z.
-    products = F.concat(
-        F.flatten(F.transform("z", lambda a: F.transform("z", lambda b: a * b))),
-        F.transform("z", lambda a: a * F.col("y")),
-        F.col("z"),
-    )
-    sums = z.groupBy(*keys).agg(
-        F.count("*").cast("int").alias("n_rows"),
-        F.avg("y").alias("intercept"),
-        F.first("f").alias("f"),
-        vector_to_array(Summarizer.sum(array_to_vector(products))).alias("sums"),
-    )
-    p = F.size("f")
-    gram = F.slice("sums", F.lit(1), p * p)
-    zy = F.slice("sums", p * p + 1, p)
-    zsum = F.slice("sums", p * p + p + 1, p)
-    # Z'(y - mean y) = Z'y - mean(y) * sum(z), exact even when sum(z) is not quite zero.
-    rhs = F.zip_with(zy, zsum, lambda a, b: a - F.col("intercept") * b)
-    return sums.select(*keys, "n_rows", F.col("f.name").alias("feature_names"), F.col("f.median").alias("medians"),
-                       F.col("f.mean").alias("means"), F.col("f.scale").alias("scales"),
-                       solve_ridge(gram, rhs, p, alpha).alias("coefficients"), "intercept")
+    sample = F.concat(F.array(F.col("total_cases").cast("double")), "x")
+    series = rows.groupBy(*keys).agg(F.first("feature_names").alias("feature_names"), F.collect_list(sample).alias("samples"))
+    return series.withColumn("model", fit_samples(F.col("samples"), alpha)).select(
+        *keys, F.size("samples").alias("n_rows"), "feature_names", "model.*")
 
 
 def linear_prediction(x: Column, model_prefix: str = "") -> Column:
