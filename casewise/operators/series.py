@@ -101,16 +101,19 @@ def build_features(monthly: DataFrame, keys: list[str] | None = None, include_cu
     return feature_frame(monthly, keys, include_current).where(F.col(f"lag_{WARMUP}").isNotNull())
 
 
+def feature_names(labels: Column) -> Column:
+    """Names of a model's features in order, given its weather labels."""
+    return F.concat(F.array(*[F.lit(n) for n in BASE_FEATURES]), F.transform(labels, lambda label: F.concat(F.lit("weather_"), label)))
+
+
 def feature_vector(df: DataFrame) -> DataFrame:
     """Add ``x`` (values) and ``feature_names`` in model order.
 
     Order: m_sin, m_cos, lag_1, lag_2, lag_3, lag_6, roll3, roll6, roll12,
     then weather_<label> per label of the series.
     """
-    names = F.concat(F.array(*[F.lit(n) for n in BASE_FEATURES]),
-                     F.transform("weather_labels", lambda label: F.concat(F.lit("weather_"), label)))
     values = F.concat(F.array(*[F.col(n).cast("double") for n in BASE_FEATURES]), F.col("weather_flags"))
-    return df.withColumns({"x": values, "feature_names": names})
+    return df.withColumns({"x": values, "feature_names": feature_names(F.col("weather_labels"))})
 
 
 def chronological_split(features: DataFrame, keys: list[str] | None = None,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from casewise.functions import disease_key, month_name, period_index, three_seasons, two_seasons
 from casewise.operators import forecast as fc
 from casewise.operators import series as ser
+from casewise.operators.model import fit_samples
 from casewise.operators.quantiles import exact_quantiles
 from casewise.operators.reconcile import reconcile
 from casewise.plans.modelling import models_from, series_table
@@ -55,17 +56,27 @@ def forecast_errors(monthly: DataFrame, origins: int = 36, ahead: int = 12, leas
     ``recent`` marks the last ``ahead`` rows of a series.
     """
     clinic = ["clinic_id"]
-    whole = monthly.groupBy(*clinic).agg(F.array_sort(F.collect_list(F.struct("step", "year", "month", "month_num", "total_cases"))).alias("rows"))
+    # Features look back only, so every origin's model shares those of its clinic; just the weather seen by then differs.
+    base = F.array(*[F.col(n).cast("double") for n in ser.BASE_FEATURES]).alias("base")
+    whole = (ser.feature_frame(monthly, clinic).groupBy(*clinic)
+             .agg(F.sort_array(F.collect_list(F.struct("step", "year", "month", "month_num", "weather", "total_cases", base))).alias("rows")))
+    # Little data, but dozens of models a clinic: a fixed number of partitions keeps it spread over all tasks.
+    whole = whole.repartition(int(monthly.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     m = F.size("rows")
     starts = (whole.where(m > least_rows)
-              .withColumn("origin", F.explode(F.sequence(F.greatest(F.lit(least_rows), m - origins), m - 1))))
-    history = monthly.join(starts.select(*clinic, "origin"), "clinic_id").where(F.col("step") <= F.col("origin"))
-    tail = F.slice("rows", F.greatest(F.col("origin") - fc.TAIL + 1, F.lit(1)), F.least("origin", F.lit(fc.TAIL)))
+              .withColumn("origin", F.explode(F.sequence(F.greatest(F.lit(least_rows), m - origins), m - 1)))
+              .withColumn("labels", F.array_sort(F.array_distinct(F.slice("rows.weather", F.lit(1), F.col("origin"))))))
+    samples = F.transform(F.slice("rows", F.lit(ser.WARMUP + 1), F.col("origin") - ser.WARMUP), lambda r: F.concat(
+        F.array(r["total_cases"].cast("double")), r["base"], ser.weather_flags(F.col("labels"), r["weather"])))
+    tail = F.slice("rows.total_cases", F.greatest(F.col("origin") - fc.TAIL + 1, F.lit(1)), F.least("origin", F.lit(fc.TAIL)))
     grid = F.transform("held", lambda h: F.struct((h["step"] - F.col("origin")).alias("step"), h["year"].alias("year"), h["month"].alias("month"),
                                                   h["month_num"].alias("month_num"), three_seasons(h["month_num"]).alias("weather")))
-    made = (starts.select(*clinic, "origin", m.alias("size"), F.slice("rows", F.col("origin") + 1, F.lit(ahead)).alias("held"),
-                          F.transform(tail, lambda r: r["total_cases"].cast("double")).alias("tail"))
-            .join(models_from(history, [*clinic, "origin"]), [*clinic, "origin"]))
+    # Two uses of the samples keep them a column of their own, as Python functions cannot take a nested transform.
+    made = cut_lineage(starts.withColumn("samples", samples).select(
+        "origin", m.alias("size"), F.slice("rows", F.col("origin") + 1, F.lit(ahead)).alias("held"),
+        tail.cast("array<double>").alias("tail"), ser.feature_names(F.col("labels")).alias("feature_names"),
+        F.size("samples").alias("n_rows"), fit_samples(F.col("samples")).alias("model")))
+    made = made.select("origin", "size", "held", "tail", "feature_names", "model.*")
     pairs = F.arrays_zip(fc.recursive_fold(F.col("tail"), grid).alias("made"), F.col("held").alias("held"))
     return (made.select("size", F.explode(pairs).alias("p"))
             .select(F.col("p.made.step").alias("lead"), (F.col("p.held.step") > F.col("size") - ahead).alias("recent"),
