@@ -2,6 +2,7 @@
 
 import re
 
+from casewise.functions import integer_part
 from casewise.operators.model import fit_models
 from casewise.plans import outlook, reporting
 from casewise.sources.sheets import most_columns
@@ -36,3 +37,7 @@ def test_earlier_origins_share_their_clinics_features(spark, sf001):
     monthly = outlook.series_table(outlook.read_table(spark, sf001, "disease_counts"), ["clinic_id"])
     errors = outlook.forecast_errors(monthly)
     assert errors.select("lead").distinct().count() == 12 and "Join" not in plan(errors)
+
+
+def test_a_number_is_parsed_once(spark):
+    assert str(integer_part("cases", 0)).count("regexp_replace") == 1
