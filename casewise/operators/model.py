@@ -99,8 +99,9 @@ def fit_samples(samples: Column, alpha: float = 1.0) -> Column:
             flat = np.concatenate([m[name] for m in models]) if models else np.zeros(0)
             found.append(pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(flat, pa.float64(), from_pandas=True)))
         return pa.StructArray.from_arrays([*found, pa.array([m["intercept"] for m in models], pa.float64())], [*arrays, "intercept"])
-    # Models are used many times over; this keeps Spark from fitting again in each place.
-    return fit.asNondeterministic()(samples)
+    # Models are used many times over; this keeps Spark from fitting again in each place.  The second use of
+    # the samples keeps them a column of their own, as Python functions cannot take a nested transform.
+    return F.when(F.size(samples) > 0, fit.asNondeterministic()(samples))
 
 
 def fit_models(rows: DataFrame, keys: list[str], alpha: float = 1.0) -> DataFrame:
@@ -114,7 +115,11 @@ def fit_models(rows: DataFrame, keys: list[str], alpha: float = 1.0) -> DataFram
     series are fitted without a shuffle.
     """
     sample = F.concat(F.array(F.col("total_cases").cast("double")), "x")
-    series = rows.groupBy(*keys).agg(F.first("feature_names").alias("feature_names"), F.collect_list(sample).alias("samples"))
+    return fit_series(rows.groupBy(*keys).agg(F.first("feature_names").alias("feature_names"), F.collect_list(sample).alias("samples")), keys, alpha)
+
+
+def fit_series(series: DataFrame, keys: list[str], alpha: float = 1.0) -> DataFrame:
+    """``fit_models`` for series whose ``samples`` (see ``fit_samples``) are gathered in one row each."""
     return series.withColumn("model", fit_samples(F.col("samples"), alpha)).select(
         *keys, F.size("samples").alias("n_rows"), "feature_names", "model.*")
 

@@ -116,6 +116,39 @@ def feature_vector(df: DataFrame) -> DataFrame:
     return df.withColumns({"x": values, "feature_names": feature_names(F.col("weather_labels"))})
 
 
+def _known_mean(values: Column) -> Column:
+    """Mean of the values that are not null; null without any."""
+    start = F.struct(F.lit(0.0).alias("total"), F.lit(0).alias("n"))
+    add = lambda acc, v: F.struct((acc["total"] + F.coalesce(v, F.lit(0.0))).alias("total"), (acc["n"] + v.isNotNull().cast("int")).alias("n"))
+    return F.aggregate(values, start, add, lambda acc: F.when(acc["n"] > 0, acc["total"] / acc["n"]))
+
+
+def training_samples(monthly: DataFrame, keys: list[str], include_current: bool = True,
+                     min_rows: int = MIN_FEATURE_ROWS) -> DataFrame:
+    """One row per series with at least ``min_rows`` feature rows: keys, ``feature_names`` and ``samples``.
+
+    ``samples`` holds, for each row of ``build_features``, its total and then
+    its features in model order.  Only months and totals are gathered, and the
+    features made from them afterwards, so what is sorted and moved stays a
+    fraction of the size of the feature rows.
+    """
+    gathered = monthly.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct(
+        "step", "month_num", "weather", F.col("total_cases").cast("double").alias("total")))).alias("months"))
+    complete = F.filter(F.slice("months.total", F.lit(1), F.greatest(F.size("months") - WARMUP, F.lit(0))), lambda v: v.isNotNull())
+    series = gathered.where(F.size(complete) >= max(min_rows, 1)).select(
+        *keys, "months", F.col("months.total").alias("totals"), F.array_sort(F.array_distinct("months.weather")).alias("labels"))
+
+    def sample(m: Column, i: Column) -> Column:
+        """Total and features of month ``m``, which ``i`` months precede."""
+        end = i + 1 if include_current else i
+        lags = [F.get("totals", i - n) for n in LAGS]
+        rolls = [_known_mean(F.slice("totals", F.greatest(end - k, F.lit(0)) + 1, F.least(end, F.lit(k)))) for k in ROLLS]
+        return F.concat(F.array(m["total"], month_sin(m["month_num"]), month_cos(m["month_num"]), *lags, *rolls),
+                        weather_flags(F.col("labels"), m["weather"]))
+    samples = F.filter(F.transform("months", lambda m, i: F.when(F.get("totals", i - WARMUP).isNotNull(), sample(m, i))), lambda s: s.isNotNull())
+    return series.select(*keys, feature_names(F.col("labels")).alias("feature_names"), samples.alias("samples"))
+
+
 def chronological_split(features: DataFrame, keys: list[str] | None = None,
                         fraction: float = 0.8) -> DataFrame:
     """Number feature rows 1..n per series; the first max(1, floor(fraction*n)) train.

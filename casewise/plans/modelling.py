@@ -125,8 +125,7 @@ def series_table(counts: DataFrame, keys: list[str]) -> DataFrame:
 
 def models_from(monthly: DataFrame, keys: list[str], include_current: bool = True) -> DataFrame:
     """Ridge models fitted on all feature rows of every eligible series."""
-    feats = _eligible_features(ser.build_features(monthly, keys, include_current), keys)
-    return mdl.fit_models(feats, keys)
+    return mdl.fit_series(ser.training_samples(monthly, keys, include_current), keys)
 
 
 def models_for(counts: DataFrame, keys: list[str]) -> DataFrame:

@@ -3,8 +3,9 @@
 import re
 
 from casewise.functions import integer_part
+from casewise.operators import series as ser
 from casewise.operators.model import fit_models
-from casewise.plans import outlook, reporting
+from casewise.plans import modelling, outlook, reporting
 from casewise.sources.sheets import most_columns
 
 
@@ -41,3 +42,23 @@ def test_earlier_origins_share_their_clinics_features(spark, sf001):
 
 def test_a_number_is_parsed_once(spark):
     assert str(integer_part("cases", 0)).count("regexp_replace") == 1
+
+
+def test_only_months_and_totals_are_gathered_for_models(spark, sf001):
+    monthly = modelling.series_table(modelling.read_table(spark, sf001, "disease_counts"), ["clinic_id"])
+    for current in (True, False):
+        made = ser.training_samples(monthly, ["clinic_id"], current)
+        assert "Window" not in plan(modelling.models_from(monthly, ["clinic_id"], current))
+        rows = ser.feature_vector(ser.build_features(monthly, ["clinic_id"], current)).orderBy("clinic_id", "step").collect()
+        want = {}
+        for r in rows:
+            want.setdefault((r["clinic_id"], *r["feature_names"]), []).append([float(r["total_cases"]), *r["x"]])
+        assert {(r["clinic_id"], *r["feature_names"]): r["samples"] for r in made.collect()} == {k: v for k, v in want.items() if len(v) >= 6}
+
+
+def test_models_are_fitted_when_only_part_of_them_is_used(spark, sf001):
+    monthly = modelling.series_table(modelling.read_table(spark, sf001, "disease_counts"), ["clinic_id"])
+    for _ in range(2):
+        fitted = modelling.models_from(monthly, ["clinic_id"])
+        assert "ArrowEvalPython" in plan(fitted.select("coefficients"))
+        assert all(r["coefficients"] for r in fitted.select("coefficients").collect())
