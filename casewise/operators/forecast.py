@@ -150,16 +150,20 @@ def recursive_forecast(models: DataFrame, monthly: DataFrame, keys: list[str], g
 
     ``grid_of(last_year, last_month_num)`` returns the horizon array.  Output:
     keys, step, year, month, month_num, weather, value (floored, unrounded)
-    and predicted_cases (rounded half to even).
+    and predicted_cases (see ``clamp_and_round``).
     """
     tails = history_tail(monthly, keys, TAIL)
     series = models.join(tails, keys, "inner").withColumn(
         "grid", grid_of(F.col("last_year"), F.col("last_month_num")))
     folded = series.select(*keys, F.explode(recursive_fold(F.col("tail"), F.col("grid"), include_current)).alias("f"))
     return folded.select(*keys, "f.step", "f.year", "f.month", "f.month_num", "f.weather", "f.value",
-                         F.bround("f.value", 0).cast("long").alias("predicted_cases"))
+                         clamp_and_round(F.col("f.value")).alias("predicted_cases"))
 
 
 def clamp_and_round(raw: Column) -> Column:
-    """Whole reportable cases: floor at zero, then round half to even."""
-    return F.bround(F.greatest(raw.cast("double"), F.lit(0.0)), 0).cast("long")
+    """Whole reportable cases: floor at zero, then round half to even.
+
+    A model of a short, steeply rising history can grow without bound over a
+    long horizon; what no long can hold counts as the largest long.
+    """
+    return F.bround(F.least(F.greatest(raw.cast("double"), F.lit(0.0)), F.lit(2.0 ** 63)), 0).cast("long")

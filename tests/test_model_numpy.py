@@ -5,8 +5,10 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from casewise.plans import modelling
+from casewise.sources.schemas import TABLES
 from tests import numpy_model as ref
 
 
@@ -307,3 +309,23 @@ def test_published_documents_carry_the_report(spark, sf001, counts):
             assert [tuple(d) for d in element["diseases"]] == listed
     early = modelling.publish_forecasts(spark, sf001, year_to=2017)
     assert {r["status"] for r in early.collect()} <= {"no_history", "too_short", "bad_horizon"}
+
+
+def test_forecasts_that_grow_beyond_a_long_are_published(spark, tmp_path):
+    # Made-up counts: an outbreak that doubles every month until the clinic stops reporting.
+    months = [(2018 + i // 12, ref.MONTHS[i % 12], i % 12 + 1, "Rainy" if 6 <= i % 12 + 1 <= 11 else "Sunny", i) for i in range(14)]
+    counts = pd.DataFrame([(1, *month, disease, share * 2 ** i) for *month, i in months for disease, share in (("flu", 1), ("measles", 2))],
+                          columns=["clinic_id", "year", "month", "month_num", "weather", "disease", "cases"])
+    spark.createDataFrame(counts.assign(id=counts.index)).select(TABLES["disease_counts"].names).withColumns(
+        {c: F.col(c).cast("int") for c in ("year", "month_num")}).write.parquet(f"{tmp_path}/disease_counts.parquet")
+    spark.createDataFrame([], TABLES["clinics"]).write.parquet(f"{tmp_path}/clinics.parquet")
+    series = ref.series_of(counts)
+    labels, X, y = ref.feature_matrix(series)
+    want = ref.recursive(ref.fit(X, y), labels, [float(v) for v in series["total_cases"]], ref.grid_to_year_end(2019, 2, 2026))
+    [published] = modelling.publish_forecasts(spark, str(tmp_path), year_to=2026).collect()
+    assert published["status"] == "ok" and len(published["forecast"]) == len(want)
+    for got, (year, month_num, value, _) in zip(published["forecast"], want):
+        assert (got["year"], got["monthnum"]) == (year, month_num)
+        assert close(got["predicted_cases"], min(value, 2 ** 63 - 1), 1e-4)
+        assert {d["name"]: d["cases"] for d in got["diseases"]} == ref.allocate(got["predicted_cases"], ref.month_weights(counts, month_num))
+    assert published["forecast"][-1]["predicted_cases"] == 2 ** 63 - 1

@@ -41,6 +41,11 @@ def test_clamp_and_round_half_even(spark):
     assert [r[0] for r in df.select(fc.clamp_and_round(F.col("raw"))).collect()] == [0, 2, 4, 0]
 
 
+def test_clamp_and_round_beyond_a_long(spark):
+    df = spark.createDataFrame([(2.0 ** 62,), (2.0 ** 63,), (1e30,), (math.inf,), (math.nan,)], "raw double")
+    assert [r[0] for r in df.select(fc.clamp_and_round(F.col("raw"))).collect()] == [2 ** 62] + 4 * [2 ** 63 - 1]
+
+
 def test_numbers_typed_as_text(spark):
     df = spark.createDataFrame([("7",), ("3.7",), ("x",), ("NaN",), (None,), (" 03 ",), ("-2.9",), ("",)], "t string")
     assert [r[0] for r in df.select(integer_part("t", 0)).collect()] == [7, 3, 0, 0, 0, 3, -2, 0]
