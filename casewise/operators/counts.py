assign_ids: find new cells once and shuffle only what counts

Symptom: Giving ids to new count cells shuffled three times as much as the tables hold.
Evidence: Notes were joined with encounters and counted three times, once for the rows and twice for the sizes that the ids build on. Each time, whole diagnoses, exact visit times and both the name and the key of a disease were shuffled, and cells were shuffled again by a key they already had.
Fix: New cells are kept once they are found. Names are cut from diagnoses and visit times to months before the join, the key is made after counting, and build_case_counts can return it.
Effect: at 1 GB of input CPU 454 -> 290 s, shuffle 2.18 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.18 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 285 -> 268 MB; at 6 GB of input CPU 1793 -> 854 s, shuffle 13.40 -> 5.79 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 1.05 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 738 -> 839 MB; with hot keys, at 1 GB of input CPU 431 -> 280 s, shuffle 1.87 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.17 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 285 -> 252 MB.

@@ -56,19 +56,24 @@ def finish_cells(cells: DataFrame) -> DataFrame:
     return cells.withColumns({"month": month_name("month_num"), "weather": two_seasons("month_num")})
 
 
-def build_case_counts(notes: DataFrame, encounters: DataFrame) -> DataFrame:
+def build_case_counts(notes: DataFrame, encounters: DataFrame, keyed: bool = False) -> DataFrame:
     """Rebuild the count table: one row per clinic, year, month number and disease key.
 
     ``cases`` counts notes (note ids are unique in the notes table; the
     streaming variant also drops redelivered ids).  ``disease`` is the
     smallest spelling of the key in binary order.  Notes are counted per
-    spelling first, so the smallest one is sought among few rows.
+    spelling first, so the smallest one is sought among few rows.  With
+    ``keyed`` the column ``key`` stays, by which the rows are partitioned.
     """
-    counted = with_cell(countable_notes(notes, encounters))
-    spellings = counted.groupBy(*CELL, "disease").agg(F.count("*").alias("cases"))
+    # Only a visit's month and the name before the pipe matter, so no more than these is shuffled for the join.
+    counted = with_cell(countable_notes(notes.withColumn("diagnosis", disease_of("diagnosis")),
+                                        encounters.withColumn("schedule_time", F.trunc("schedule_time", "month"))))
+    # The key follows from the spelling, so it isn't shuffled beside it.
+    spellings = (counted.groupBy("clinic_id", "year", "month_num", "disease").agg(F.count("*").alias("cases"))
+                 .withColumn("key", disease_key("disease")))
     cells = spellings.groupBy(*CELL).agg(F.min("disease").alias("disease"), F.sum("cases").alias("cases"))
     return finish_cells(cells).select(
-        "clinic_id", "year", "month", "month_num", "weather", "disease", "cases")
+        "clinic_id", "year", "month", "month_num", "weather", "disease", "cases", *["key"] * keyed)
 
 
 def uncountable_notes(notes: DataFrame, encounters: DataFrame) -> DataFrame:
@@ -198,14 +203,14 @@ def recount_encounters(counts: DataFrame, requests: DataFrame, notes: DataFrame,
 def new_cells_with_ids(counts: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """Rebuilt cells missing from the stored table, numbered above every stored id.
 
-    Ordered by clinic, year, month number and disease, they receive
-    M+1, M+2, ... where M is the largest stored id.  Numbering runs within
-    (clinic, year) buckets plus each bucket's offset, so no task holds all
-    new cells.
+    ``rebuilt`` is what ``build_case_counts`` returns with ``keyed``.  Ordered
+    by clinic, year, month number and disease, they receive M+1, M+2, ...
+    where M is the largest stored id.  Numbering runs within (clinic, year)
+    buckets plus each bucket's offset, so no task holds all new cells.
     """
     stored = counts.select("clinic_id", "year", "month_num", disease_key("disease").alias("key")).distinct()
-    new = (rebuilt.withColumn("key", disease_key("disease"))
-           .join(stored, CELL, "left_anti"))
+    # Ids depend on how many cells come before, so the new cells are read several times.
+    new = cut_lineage(rebuilt.join(stored, CELL, "left_anti").drop("key"))
     bucket = ["clinic_id", "year"]
     # Clinics start after all earlier clinics, and years after a clinic's earlier years.  The
     # stored maximum enters as a clinic that sorts before every real one.

@@ -100,7 +100,7 @@ def recount_encounters(spark: SparkSession, data_dir: str, requests: DataFrame)
 
 def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuilt cells missing from the stored table, with ids above every id in use."""
-    rebuilt = cnt.build_case_counts(_notes(spark, data_dir), _encounters(spark, data_dir))
+    rebuilt = cnt.build_case_counts(_notes(spark, data_dir), _encounters(spark, data_dir), keyed=True)
     return cnt.new_cells_with_ids(_stored(spark, data_dir), rebuilt)
 
 

@@ -51,6 +51,23 @@ def test_numbers_typed_as_text(spark):
     assert [r[0] for r in df.select(integer_part("t", 0)).collect()] == [7, 3, 0, 0, 0, 3, -2, 0]
 
 
+def test_counts_and_ids_of_odd_notes(spark):
+    # Made up for the test: a repeated note, codes, spellings, an empty name, and notes that don't count.
+    notes = spark.createDataFrame(
+        [(1, 10, "flu|J1"), (1, 10, "flu|J1"), (2, 10, "Flu |x"), (3, 11, ""), (4, 11, None), (5, 12, "flu"), (6, 99, "flu"),
+         (7, 13, "|J1"), (8, None, "flu")], "id long, screening_id long, diagnosis string")
+    encounters = spark.createDataFrame(
+        [(10, 1, dt.datetime(2020, 1, 31, 23, 59, 59)), (11, 1, dt.datetime(2020, 2, 1)), (12, 1, None), (13, None, dt.datetime(1969, 2, 28))],
+        "id long, clinic_id long, schedule_time timestamp_ntz")
+    counts = cnt.build_case_counts(notes, encounters, keyed=True)
+    assert sorted(counts.select("year", "month_num", "disease", "key", "cases", "clinic_id").collect()) == [
+        (1969, 2, "", "", 1, None), (2020, 1, "Flu ", "flu", 3, 1), (2020, 2, "", "", 1, 1)]
+    assert "key" not in cnt.build_case_counts(notes, encounters).columns
+    stored = spark.createDataFrame([(7, 1, 2020, 2, " ")], "id long, clinic_id long, year int, month_num int, disease string")
+    new = cnt.new_cells_with_ids(stored, counts.where("clinic_id = 1"))
+    assert new.collect() == [(8, 1, 2020, "January", 1, "Sunny", "Flu ", 3)]
+
+
 def test_month_names_any_case_not_abbreviated(spark):
     df = spark.createDataFrame([("march",), ("MARCH",), ("Mar",), (" June ",), (None,)], "m string")
     assert [r[0] for r in df.select(month_number("m")).collect()] == [3, 3, None, 6, None]

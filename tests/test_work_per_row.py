@@ -5,7 +5,7 @@ import re
 from casewise.functions import integer_part
 from casewise.operators import series as ser
 from casewise.operators.model import fit_models
-from casewise.plans import modelling, outlook, reporting
+from casewise.plans import counting, modelling, outlook, reporting
 from casewise.sources.sheets import most_columns
 
 
@@ -62,3 +62,7 @@ def test_models_are_fitted_when_only_part_of_them_is_used(spark, sf001):
         fitted = modelling.models_from(monthly, ["clinic_id"])
         assert "ArrowEvalPython" in plan(fitted.select("coefficients"))
         assert all(r["coefficients"] for r in fitted.select("coefficients").collect())
+
+
+def test_notes_are_counted_once_for_new_ids(spark, sf001):
+    assert "diagnosis" not in plan(counting.assign_ids(spark, sf001))
