correction_replay_audit: apply the change log once and sum cells where they are

Symptom: Comparing replayed counts with a recount shuffled three times as much as the tables hold.
Evidence: The stored cells were grouped and the change log applied to them twice, once for the counts and once for the number of floored subtractions. Recounted cells, already partitioned by cell, were shuffled again with their names for the last sum.
Fix: The totals after the log are found once and kept in place of the log's summaries. Replayed counts are summed per cell before recounted ones are added, so that the second sum needs no shuffle. cell_corrections now takes the totals.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 450 -> 363 s, shuffle 2.34 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.34 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 726 -> 285 MB; at 6 GB of input CPU 1643 -> 1141 s, shuffle 14.11 -> 10.14 GB, spill 0.00 -> 0.00 GB, read 2.38 -> 2.05 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 805 -> 872 MB; with hot keys, at 1 GB of input CPU 453 -> 370 s, shuffle 2.09 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.34 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 697 -> 285 MB.

@@ -131,8 +131,8 @@ def cell_starts(counts: DataFrame) -> DataFrame:
             .groupBy(*CELL).agg(F.min("id").alias("target_id"), F.min_by("cases", "id").alias("x0")))
 
 
-def cell_corrections(counts: DataFrame, slices: DataFrame) -> DataFrame:
-    """Resulting count of every cell that changes touch, from the cells' ``slice_summaries``.
+def cell_corrections(totals: DataFrame) -> DataFrame:
+    """Resulting count of every cell that changes touch, from ``floored_totals`` that started at ``cell_starts``.
 
     Returns CELL columns, ``target_id`` (the stored row that takes the
     changes, null for a created cell), ``disease`` (the creating change's
@@ -141,8 +141,7 @@ def cell_corrections(counts: DataFrame, slices: DataFrame) -> DataFrame:
     # A cell that is not stored exists from its first increment on.  Decrements
     # before that do nothing, as they do at the floor of a cell that starts at
     # zero, so only cells without any increment have to be left out.
-    return (floored_totals(slices, cell_starts(counts))
-            .where(F.col("target_id").isNotNull() | F.col("added").isNotNull())
+    return (totals.where(F.col("target_id").isNotNull() | F.col("added").isNotNull())
             .select(*CELL, "target_id",
                     F.when(F.col("target_id").isNull(), F.col("added.disease")).alias("disease"), "cases"))
 
@@ -173,7 +172,7 @@ def correct_case_counts(counts: DataFrame, changes: DataFrame, encounters: DataF
     which lowers the old disease in every month of the encounter's year.
     """
     slices = slice_summaries(change_events(changes, encounters, scope), chunk)
-    return overlay_corrections(counts, cell_corrections(counts, slices))
+    return overlay_corrections(counts, cell_corrections(floored_totals(slices, cell_starts(counts))))
 
 
 def notes_after(notes: DataFrame, changes: DataFrame) -> DataFrame:
@@ -192,19 +191,25 @@ def notes_after(notes: DataFrame, changes: DataFrame) -> DataFrame:
                     F.when(F.col("last").isNotNull(), F.col("last.new_diagnosis")).otherwise(F.col("diagnosis")).alias("diagnosis")))
 
 
+def _cell_sums(rows: DataFrame) -> DataFrame:
+    """The sum of every other column per cell, 0 if all its values are null."""
+    return rows.groupBy(*CELL).agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in rows.columns if c not in CELL])
+
+
 def replay_audit(counts: DataFrame, notes: DataFrame, changes: DataFrame, encounters: DataFrame) -> DataFrame:
     """Per cell, the count after replaying the change log against a recount of the changed notes.
 
     ``floored`` counts the subtractions that found nothing to take away, which
     is how the two drift apart.  Cells with none of the three are left out.
     """
-    slices = cut_lineage(slice_summaries(change_events(changes, encounters)))
-    replayed = (overlay_corrections(counts, cell_corrections(counts, slices)).withColumn("key", disease_key("disease"))
+    totals = cut_lineage(floored_totals(slice_summaries(change_events(changes, encounters)), cell_starts(counts)))
+    replayed = (overlay_corrections(counts, cell_corrections(totals)).withColumn("key", disease_key("disease"))
                 .select(*CELL, F.col("cases").alias("replayed_cases")))
-    recounted = (build_case_counts(notes_after(notes, changes), encounters).withColumn("key", disease_key("disease"))
+    floored = totals.where(F.col("floored") > 0).select(*CELL, "floored")
+    recounted = (build_case_counts(notes_after(notes, changes), encounters, keyed=True)
                  .select(*CELL, F.col("cases").alias("recounted_cases")))
-    floored = floored_totals(slices, cell_starts(counts)).where(F.col("floored") > 0).select(*CELL, "floored")
-    sides = replayed.unionByName(recounted, True).unionByName(floored, True)
-    total = {c: F.coalesce(F.sum(c), F.lit(0)).cast("long") for c in ("replayed_cases", "recounted_cases", "floored")}
-    return (sides.groupBy(*CELL).agg(*[v.alias(c) for c, v in total.items()])
-            .withColumn("gap", F.col("replayed_cases") - F.col("recounted_cases")).withColumnRenamed("key", "disease_key"))
+    # Recounted cells are already partitioned by cell. With the rest summed first, the second sum needs no shuffle.
+    sides = _cell_sums(replayed.unionByName(floored, True)).unionByName(recounted, True)
+    return (_cell_sums(sides).withColumnRenamed("key", "disease_key")
+            .select("clinic_id", "year", "month_num", "disease_key", "replayed_cases", "recounted_cases", "floored",
+                    (F.col("replayed_cases") - F.col("recounted_cases")).alias("gap")))

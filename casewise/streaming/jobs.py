@@ -146,7 +146,7 @@ def start_corrected_counts(changes: DataFrame, counts: DataFrame, encounters: Da
         events = so_far.join(touched, [*CELL, "slice"], "left_semi").dropDuplicates([*CELL, "seq"]).drop("batch_id")
         cells = state.write(cor.slice_summaries(events, slice_rows), batch_id).select(*CELL).distinct()
         slices = state.rows(batch_id + 1).join(cells, CELL, "left_semi")
-        sink.write(cor.cell_corrections(counts, slices), batch_id)
+        sink.write(cor.cell_corrections(cor.floored_totals(slices, cor.cell_starts(counts))), batch_id)
 
     run_available(changes.writeStream.foreachBatch(apply), f"{root}/checkpoint")
 

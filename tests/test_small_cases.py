@@ -68,6 +68,22 @@ def test_counts_and_ids_of_odd_notes(spark):
     assert new.collect() == [(8, 1, 2020, "January", 1, "Sunny", "Flu ", 3)]
 
 
+def test_replay_audit_of_odd_rows(spark):
+    # Made up for the test: a cell stored twice, a row without a clinic, a change delivered twice, and one from a cell that isn't stored.
+    counts = spark.createDataFrame(
+        [(i, c, 2020, "January", 1, "Sunny", d, n) for i, c, d, n in [(1, 1, "flu", 0), (2, 1, "Flu ", 5), (3, None, "flu", 4)]],
+        "id long, clinic_id long, year int, month string, month_num int, weather string, disease string, cases long")
+    notes = spark.createDataFrame([(1, 10, "flu"), (2, 10, "cold")], "id long, screening_id long, diagnosis string")
+    changes = spark.createDataFrame(
+        [(1, "update", 1, 10, "flu", "gout")] * 2 + [(2, "update", 2, 10, "mumps", "gout")],
+        "seq long, op string, note_id long, screening_id long, old_diagnosis string, new_diagnosis string")
+    encounters = spark.createDataFrame([(10, 1, dt.datetime(2020, 1, 2))], "id long, clinic_id long, schedule_time timestamp_ntz")
+    found = cor.replay_audit(counts, notes, changes, encounters)
+    assert found.columns[3:] == ["disease_key", "replayed_cases", "recounted_cases", "floored", "gap"]
+    assert {(r[0], *r[3:]) for r in found.collect()} == {
+        (1, "flu", 5, 0, 1, 5), (1, "gout", 2, 2, 0, 0), (1, "mumps", 0, 0, 1, 0), (None, "flu", 4, 0, 0, 4)}
+
+
 def test_month_names_any_case_not_abbreviated(spark):
     df = spark.createDataFrame([("march",), ("MARCH",), ("Mar",), (" June ",), (None,)], "m string")
     assert [r[0] for r in df.select(month_number("m")).collect()] == [3, 3, None, 6, None]

@@ -66,3 +66,7 @@ def test_models_are_fitted_when_only_part_of_them_is_used(spark, sf001):
 
 def test_notes_are_counted_once_for_new_ids(spark, sf001):
     assert "diagnosis" not in plan(counting.assign_ids(spark, sf001))
+
+
+def test_a_replay_finds_its_totals_once(spark, sf001):
+    assert "min_by" not in plan(counting.correction_replay_audit(spark, sf001))
