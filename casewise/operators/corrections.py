correction_replay_audit: shuffle disease keys and months, not whole diagnoses and times

Symptom: The audit still sent notes' codes and spellings, and visits' exact times, through its joins.
Evidence: It compares cells by disease key and month only, but notes were shuffled by id, by visit and by spelling with their whole diagnosis.
Fix: Diagnoses are cut to their key before the notes meet the change log, and visit times to their month before changes meet encounters.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 450 -> 363 s, shuffle 2.34 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.34 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 726 -> 285 MB; at 6 GB of input CPU 1643 -> 1141 s, shuffle 14.11 -> 10.14 GB, spill 0.00 -> 0.00 GB, read 2.38 -> 2.05 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 805 -> 872 MB; with hot keys, at 1 GB of input CPU 453 -> 370 s, shuffle 2.09 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.34 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 697 -> 285 MB.

@@ -62,7 +62,8 @@ def change_events(changes: DataFrame, encounters: DataFrame, scope: str = "month
     """
     if scope not in ("month", "year"):
         raise ValueError("scope is 'month' or 'year'")
-    e = encounter_times(encounters).where(F.col("schedule_time").isNotNull())
+    e = (encounter_times(encounters).where(F.col("schedule_time").isNotNull())
+         .withColumn("schedule_time", F.trunc("schedule_time", "month")))
     c = (distinct_changes(changes).join(e, "screening_id", "inner")
          .withColumns({
              "year": F.year("schedule_time"),
@@ -202,6 +203,8 @@ def replay_audit(counts: DataFrame, notes: DataFrame, changes: DataFrame, encoun
     ``floored`` counts the subtractions that found nothing to take away, which
     is how the two drift apart.  Cells with none of the three are left out.
     """
+    # Cells are compared by key, so the notes' spellings and codes need not be shuffled.
+    notes = notes.withColumn("diagnosis", disease_key(disease_of("diagnosis")))
     totals = cut_lineage(floored_totals(slice_summaries(change_events(changes, encounters)), cell_starts(counts)))
     replayed = (overlay_corrections(counts, cell_corrections(totals)).withColumn("key", disease_key("disease"))
                 .select(*CELL, F.col("cases").alias("replayed_cases")))

@@ -73,7 +73,7 @@ def test_replay_audit_of_odd_rows(spark):
     counts = spark.createDataFrame(
         [(i, c, 2020, "January", 1, "Sunny", d, n) for i, c, d, n in [(1, 1, "flu", 0), (2, 1, "Flu ", 5), (3, None, "flu", 4)]],
         "id long, clinic_id long, year int, month string, month_num int, weather string, disease string, cases long")
-    notes = spark.createDataFrame([(1, 10, "flu"), (2, 10, "cold")], "id long, screening_id long, diagnosis string")
+    notes = spark.createDataFrame([(1, 10, "flu"), (2, 10, "cold"), (3, 10, "Mumps |B26"), (4, 10, "mumps")], "id long, screening_id long, diagnosis string")
     changes = spark.createDataFrame(
         [(1, "update", 1, 10, "flu", "gout")] * 2 + [(2, "update", 2, 10, "mumps", "gout")],
         "seq long, op string, note_id long, screening_id long, old_diagnosis string, new_diagnosis string")
@@ -81,7 +81,7 @@ def test_replay_audit_of_odd_rows(spark):
     found = cor.replay_audit(counts, notes, changes, encounters)
     assert found.columns[3:] == ["disease_key", "replayed_cases", "recounted_cases", "floored", "gap"]
     assert {(r[0], *r[3:]) for r in found.collect()} == {
-        (1, "flu", 5, 0, 1, 5), (1, "gout", 2, 2, 0, 0), (1, "mumps", 0, 0, 1, 0), (None, "flu", 4, 0, 0, 4)}
+        (1, "flu", 5, 0, 1, 5), (1, "gout", 2, 2, 0, 0), (1, "mumps", 0, 2, 1, -2), (None, "flu", 4, 0, 0, 4)}
 
 
 def test_month_names_any_case_not_abbreviated(spark):
